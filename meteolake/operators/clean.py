@@ -107,8 +107,6 @@ def bronze_to_silver(bronze: DataFrame,
         utc_to_local("timestamp_utc", offset_hours).alias("timestamp_local"),
         F.month("timestamp_utc").alias("partition_month"),
     )
-    if observation is not None:
-        silver = silver.observe(Observation(), F.count(F.lit(1)).alias("rows_out"))
     return silver
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,3 +62,28 @@ def session(app_name: str = "meteolake", master: str | None = None,
     if shuffle_partitions:
         b = b.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return b.getOrCreate()
+
+
+_EMPTY_RELATION_RULE = "org.apache.spark.sql.execution.adaptive.AQEPropagateEmptyRelation"
+
+
+@contextmanager
+def observable(spark: SparkSession):
+    """Keep Observation metrics of a write whose input may turn out empty.
+
+    Adaptive execution replaces a plan whose shuffle produced no rows with an
+    empty relation and drops the metrics nodes with it; excluding that one
+    rule for the duration of the write keeps them.
+    """
+    key = "spark.sql.adaptive.optimizer.excludedRules"
+    before = spark.conf.get(key, "") or ""
+    rules = [r for r in before.split(",") if r]
+    if _EMPTY_RELATION_RULE not in rules:
+        spark.conf.set(key, ",".join(rules + [_EMPTY_RELATION_RULE]))
+    try:
+        yield
+    finally:
+        if before:
+            spark.conf.set(key, before)
+        else:
+            spark.conf.unset(key)

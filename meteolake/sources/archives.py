@@ -26,6 +26,7 @@ LINE_BREAK = "\r\n|\r|\n"
 MEMBER_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("archive_year", T.IntegerType()),
+    T.StructField("length", T.LongType()),
     T.StructField("readable", T.BooleanType()),
     T.StructField("member_count", T.IntegerType()),
     T.StructField("member_name", T.StringType()),
@@ -56,8 +57,13 @@ def year_archives(landing: DataFrame, years: tuple[int, int] = P.DEFAULT_YEARS)
             .where(F.col("archive_year").between(years[0], years[1])))
 
 
-def _zip_reader(marker: str, extension: str, inflate: bool):
-    """Self-contained executor function for mapInArrow (imports inside, no module globals)."""
+def _zip_reader(marker: str, extension: str, mode: str):
+    """Self-contained executor function for mapInArrow (imports inside, no module globals).
+
+    mode "index": one row per archive; "members": one row per member, nothing
+    inflated; "inflate": as members, with the bytes of selected members.
+    """
+    inflate = mode == "inflate"
 
     def read(batches: Iterator) -> Iterator:
         import io
@@ -68,16 +74,18 @@ def _zip_reader(marker: str, extension: str, inflate: bool):
 
         log = logging.getLogger("meteolake.archives")
         schema = pa.schema([
-            ("path", pa.string()), ("archive_year", pa.int32()), ("readable", pa.bool_()),
+            ("path", pa.string()), ("archive_year", pa.int32()), ("length", pa.int64()),
+            ("readable", pa.bool_()),
             ("member_count", pa.int32()), ("member_name", pa.string()),
             ("member_order", pa.int32()), ("selected", pa.bool_()),
             ("uncompressed_bytes", pa.int64()), ("content", pa.binary()), ("error", pa.string()),
         ])
 
-        def one(path, year, readable, count, name=None, order=None, selected=None,
+        def one(path, year, length, readable, count, name=None, order=None, selected=None,
                 size=None, content=None, error=None):
             return pa.RecordBatch.from_pylist([{
-                "path": path, "archive_year": year, "readable": readable, "member_count": count,
+                "path": path, "archive_year": year, "length": length,
+                "readable": readable, "member_count": count,
                 "member_name": name, "member_order": order, "selected": selected,
                 "uncompressed_bytes": size, "content": content, "error": error,
             }], schema=schema)
@@ -85,6 +93,7 @@ def _zip_reader(marker: str, extension: str, inflate: bool):
         for batch in batches:
             paths = batch.column("path").to_pylist()
             years = batch.column("archive_year").to_pylist()
+            lengths = batch.column("length").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
                 try:
@@ -92,7 +101,10 @@ def _zip_reader(marker: str, extension: str, inflate: bool):
                     infos = archive.infolist()
                 except Exception as e:  # not a ZIP, truncated, or unreadable directory
                     log.warning("skipping unreadable archive %s: %s", path, e)
-                    yield one(path, years[i], False, None, error=repr(e))
+                    yield one(path, years[i], lengths[i], False, None, error=repr(e))
+                    continue
+                if mode == "index":
+                    yield one(path, years[i], lengths[i], True, len(infos))
                     continue
                 rows = []
                 for order, info in enumerate(infos, start=1):
@@ -105,8 +117,8 @@ def _zip_reader(marker: str, extension: str, inflate: bool):
                         except Exception as e:  # corrupt member: skip it, keep the rest
                             log.warning("skipping unreadable member %s in %s: %s", name, path, e)
                             error = repr(e)
-                    row = one(path, years[i], True, len(infos), name, order, selected,
-                              info.file_size, data, error)
+                    row = one(path, years[i], lengths[i], True, len(infos), name, order,
+                              selected, info.file_size, data, error)
                     if inflate and selected:
                         yield row
                     else:
@@ -114,7 +126,7 @@ def _zip_reader(marker: str, extension: str, inflate: bool):
                 if rows:
                     yield pa.Table.from_batches(rows, schema=schema).combine_chunks().to_batches()[0]
                 if not infos:
-                    yield one(path, years[i], True, 0)
+                    yield one(path, years[i], lengths[i], True, 0)
 
     return read
 
@@ -129,13 +141,21 @@ def archive_members(archives: DataFrame,
     Python step; the rows are then hash-partitioned on (path, member) so that
     later parsing spreads over many tasks instead of one task per archive.
     """
-    members = archives.select("path", "archive_year", "content").mapInArrow(
-        _zip_reader(marker, extension.lower(), inflate), MEMBER_SCHEMA)
+    mode = "inflate" if inflate else "members"
+    members = archives.select("path", "archive_year", "length", "content").mapInArrow(
+        _zip_reader(marker, extension.lower(), mode), MEMBER_SCHEMA)
     if inflate:
         members = members.repartition("path", "member_name")
     return members
 
 
+def archive_index(archives: DataFrame) -> DataFrame:
+    """One row per archive: whether it opens as a ZIP and how many members it lists."""
+    return (archives.select("path", "archive_year", "length", "content")
+            .mapInArrow(_zip_reader(P.MEMBER_MARKER, P.MEMBER_EXTENSION, "index"), MEMBER_SCHEMA)
+            .select("path", "archive_year", "length", "readable", "member_count"))
+
+
 def split_lines(text: Column) -> Column:
     """Lines of a text ending at LF, CRLF or CR; a final terminator starts no new line."""
     parts = F.split(text, LINE_BREAK, -1)

@@ -33,7 +33,8 @@ def write_layer(df: DataFrame, path: str, partition_cols: Sequence[str]) -> None
 def read_layer(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a stored layer with its declared schema; a missing folder reads as empty."""
     try:
-        return spark.read.schema(schema).parquet(path)
+        # Partition columns come back last; restore the declared order.
+        return spark.read.schema(schema).parquet(path).select(*[f.name for f in schema.fields])
     except AnalysisException as e:
         if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
             return spark.createDataFrame([], schema)
