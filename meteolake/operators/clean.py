@@ -293,3 +293,77 @@ SELECT {", ".join(P.MEASURES)}, municipio, source_file,
        CAST(month(ts) AS INTEGER) AS partition_month
 FROM valid
 """
+
+_TYPED_SQL = f"""
+SELECT read_seq, partition_year, source_file, municipio, CAST({DUCKDB_UTC_TIME} AS TIMESTAMP) AS ts,
+       {", ".join(f'{_duckdb_ranged(m)} AS {m}' for m in P.MEASURES)}
+FROM bronze_hourly"""
+
+_FATES_SQL = f"""
+WITH typed AS ({_TYPED_SQL}),
+flagged AS (
+  SELECT read_seq, ts, source_file,
+         ts IS NOT NULL AND NOT ({" AND ".join(f"{m} IS NULL" for m in P.MEASURES)}) AS eligible
+  FROM typed
+), kept AS (
+  SELECT ts, source_file, min(read_seq) AS kept_read_seq FROM flagged WHERE eligible GROUP BY ALL
+)
+SELECT f.read_seq,
+       CASE WHEN f.ts IS NULL THEN 'bad_timestamp'
+            WHEN NOT f.eligible THEN 'no_measures'
+            WHEN f.read_seq <> k.kept_read_seq THEN 'duplicate' END AS reason,
+       k.kept_read_seq
+FROM flagged f LEFT JOIN kept k ON f.eligible AND f.ts = k.ts AND f.source_file = k.source_file"""
+
+# Reference answers in DuckDB SQL over bronze_hourly.
+SILVER_REJECTS_SQL = f"""
+SELECT read_seq, reason, CASE WHEN reason = 'duplicate' THEN kept_read_seq END AS kept_read_seq
+FROM ({_FATES_SQL}) WHERE reason IS NOT NULL"""
+
+CLEANING_AUDIT_SQL = f"""
+SELECT count(*) AS rows_in,
+       count(*) FILTER (WHERE reason = 'bad_timestamp') AS dropped_bad_timestamp,
+       count(*) FILTER (WHERE reason = 'no_measures') AS dropped_no_measures,
+       count(*) FILTER (WHERE reason = 'duplicate') AS dropped_duplicates,
+       count(*) FILTER (WHERE reason IS NULL) AS rows_out
+FROM ({_FATES_SQL})"""
+
+
+def _violation_sql(col: str) -> str:
+    low, high = P.range_rules()[col]
+    v = _duckdb_number(col)
+    outside = []
+    if low is not None:
+        outside.append(f"({v}) < {low}")
+    if high is not None:
+        outside.append(f"({v}) > {high}")
+    return f"""SELECT '{col}' AS column_name, CAST(year(ts) AS INTEGER) AS year, count(*) AS violations
+FROM (SELECT CAST({DUCKDB_UTC_TIME} AS TIMESTAMP) AS ts, "{col}" FROM bronze_hourly)
+WHERE ts IS NOT NULL AND ({" OR ".join(outside)})
+GROUP BY ALL"""
+
+
+RANGE_VIOLATION_COUNTS_SQL = "\nUNION ALL\n".join(
+    _violation_sql(c) for c in P.MEASURES if c in P.range_rules())
+
+DUPLICATE_HOUR_REPORT_SQL = f"""
+SELECT source_file, ts AS timestamp_utc, count(*) AS n_rows,
+       count(DISTINCT struct_pack({", ".join(f'{m} := {m}' for m in P.MEASURES)})) AS n_versions,
+       min(read_seq) AS first_read_seq, CAST(count(DISTINCT partition_year) AS INTEGER) AS n_partition_years
+FROM (SELECT *, CAST({DUCKDB_UTC_TIME} AS TIMESTAMP) AS ts FROM bronze_hourly)
+WHERE ts IS NOT NULL GROUP BY source_file, ts HAVING count(*) >= 2"""
+
+LATE_ROWS_REPORT_SQL = f"""
+SELECT partition_year, CAST(year(ts) AS INTEGER) AS row_year, count(*) AS rows
+FROM (SELECT partition_year, CAST({DUCKDB_UTC_TIME} AS TIMESTAMP) AS ts FROM bronze_hourly)
+WHERE ts IS NOT NULL AND year(ts) <> partition_year GROUP BY ALL"""
+
+JUNK_VALUE_PROFILE_SQL = f"""
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, rows FROM (
+  SELECT column_name, value, rows,
+         row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS rank
+  FROM ({" UNION ALL ".join(
+      f"SELECT '{m}' AS column_name, {m} AS value, count(*) AS rows FROM bronze_hourly "
+      f"WHERE {m} IS NOT NULL AND NOT regexp_full_match(replace({m}, ',', '.'), "
+      f"'[+-]?([0-9]+(\\.[0-9]+)?|\\.[0-9]+)') GROUP BY 2" for m in P.MEASURES)}))
+WHERE rank <= 5"""

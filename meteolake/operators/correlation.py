@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meteolake.operators.climate import TEMP
+from meteolake.operators.rollup import SILVER_TO_GOLD_SQL
 
 BLOCK_SIZE = 256
 MIN_COMMON_DAYS = 30
@@ -120,3 +121,13 @@ def station_pair_correlation(gold: DataFrame, min_days: int = MIN_COMMON_DAYS,
     pairs = as_left.unionByName(as_right)
     return pairs.groupBy("_ba", "_bb").applyInPandas(_block_pair_correlations(min_days),
                                                      PAIR_SCHEMA)
+
+
+# Reference answer in DuckDB SQL over silver_hourly.
+STATION_PAIR_CORRELATION_SQL = f"""
+WITH gold AS ({SILVER_TO_GOLD_SQL}),
+d AS (SELECT municipio, data_local, CAST({TEMP} AS DOUBLE) AS v FROM gold WHERE {TEMP} IS NOT NULL)
+SELECT a.municipio AS municipio_a, b.municipio AS municipio_b, count(*) AS common_days,
+       CASE WHEN var_pop(a.v) = 0 OR var_pop(b.v) = 0 THEN NULL ELSE corr(a.v, b.v) END AS correlation
+FROM d a JOIN d b ON a.data_local = b.data_local AND a.municipio < b.municipio
+GROUP BY ALL HAVING count(*) >= {MIN_COMMON_DAYS}"""

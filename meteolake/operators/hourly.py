@@ -240,3 +240,146 @@ def cross_file_station_duplicates(silver: DataFrame) -> DataFrame:
         (F.max(t) - F.min(t)).alias("temp_spread"),
     )
     return groups.where(F.col("n_files") >= 2)
+
+
+_KEY_SQL = "upper(replace(municipio, ' ', '_'))"
+_CODE_SQL = ("CASE WHEN regexp_matches(source_file, 'OBS_NE_PB_([^_]*)_') "
+             "THEN regexp_extract(source_file, 'OBS_NE_PB_([^_]*)_', 1) END")
+
+
+def _mean_sql(c: str) -> str:
+    return f"CAST(sum(CAST({c} AS DECIMAL(38,6))) AS DOUBLE) / nullif(count({c}), 0)"
+
+
+def _heat_index_sql(t: str, h: str) -> str:
+    f = f"({t} * 9.0 / 5.0 + 32.0)"
+    simple = f"(0.5 * ({f} + 61.0 + ({f} - 68.0) * 1.2 + {h} * 0.094))"
+    roth = (f"(-42.379 + 2.04901523 * {f} + 10.14333127 * {h} - 0.22475541 * {f} * {h} "
+            f"- 0.00683783 * {f} * {f} - 0.05481717 * {h} * {h} + 0.00122874 * {f} * {f} * {h} "
+            f"+ 0.00085282 * {f} * {h} * {h} - 0.00000199 * {f} * {f} * {h} * {h})")
+    adj = (f"(CASE WHEN {h} < 13.0 AND {f} >= 80.0 AND {f} <= 112.0 "
+           f"THEN {roth} - ((13.0 - {h}) / 4.0) * sqrt((17.0 - abs({f} - 95.0)) / 17.0) "
+           f"WHEN {h} > 85.0 AND {f} >= 80.0 AND {f} <= 87.0 "
+           f"THEN {roth} + (({h} - 85.0) / 10.0) * ((87.0 - {f}) / 5.0) ELSE {roth} END)")
+    return f"((CASE WHEN ({simple} + {f}) / 2.0 >= 80.0 THEN {adj} ELSE {simple} END) - 32.0) * 5.0 / 9.0"
+
+
+_T, _H, _P = P.AIR_TEMPERATURE, P.HUMIDITY, P.PRECIPITATION
+_WD, _WS = P.WIND_DIRECTION, P.WIND_SPEED
+
+# Reference answers in DuckDB SQL over silver_hourly.
+DIURNAL_TEMPERATURE_CYCLE_SQL = f"""
+SELECT {_KEY_SQL} AS municipio, CAST(hour(timestamp_local) AS INTEGER) AS local_hour,
+       {_mean_sql(_T)} AS mean_temp, count({_T}) AS n
+FROM silver_hourly GROUP BY ALL"""
+
+DAILY_PEAK_HOUR_SQL = f"""
+SELECT municipio, data_local, CAST(hour(timestamp_local) AS INTEGER) AS peak_hour, {_T} AS peak_temp
+FROM (SELECT {_KEY_SQL} AS municipio, CAST(timestamp_local AS DATE) AS data_local, timestamp_local, {_T}
+      FROM silver_hourly WHERE {_T} IS NOT NULL)
+QUALIFY row_number() OVER (PARTITION BY municipio, data_local
+                           ORDER BY {_T} DESC, timestamp_local) = 1"""
+
+WIND_ROSE_SQL = f"""
+SELECT municipio, sector, band, hours, hours / sum(hours) OVER (PARTITION BY municipio) AS share
+FROM (SELECT {_KEY_SQL} AS municipio,
+             CAST(floor((({_WD} + 11.25) % 360) / 22.5) AS INTEGER) AS sector,
+             CASE WHEN {_WS} < 2 THEN 0 WHEN {_WS} < 4 THEN 1 WHEN {_WS} < 6 THEN 2 ELSE 3 END AS band,
+             count(*) AS hours
+      FROM silver_hourly
+      WHERE {_WD} BETWEEN 0 AND 360 AND {_WS} >= 0
+      GROUP BY ALL)"""
+
+HOURLY_PRECIPITATION_HISTOGRAM_SQL = f"""
+SELECT {_KEY_SQL} AS municipio,
+       CASE WHEN {_P} = 0 THEN '0' WHEN {_P} <= 1 THEN '0-1' WHEN {_P} <= 5 THEN '1-5'
+            WHEN {_P} <= 10 THEN '5-10' ELSE '>10' END AS bin,
+       count(*) AS hours
+FROM silver_hourly WHERE {_P} IS NOT NULL GROUP BY ALL"""
+
+SENTINEL_COUNTS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, {_KEY_SQL} AS municipio,
+       count(*) FILTER (WHERE {c} = -9999) AS sentinel_rows, count(*) AS rows
+FROM silver_hourly GROUP BY 2 HAVING count(*) FILTER (WHERE {c} = -9999) > 0"""
+    for c in P.UNRANGED_MEASURES)
+
+STATION_MONTH_COMPLETENESS_SQL = f"""
+WITH hours AS (
+  SELECT {_KEY_SQL} AS municipio, timestamp_local, bool_or({_T} IS NOT NULL) AS has_temp
+  FROM silver_hourly GROUP BY ALL
+), months AS (
+  SELECT municipio, CAST(year(timestamp_local) AS INTEGER) AS year,
+         CAST(month(timestamp_local) AS INTEGER) AS month,
+         count(*) AS hours_present, count(*) FILTER (WHERE has_temp) AS temp_hours
+  FROM hours GROUP BY ALL
+)
+SELECT municipio, year, month, hours_present,
+       CAST(24 * (last_day(make_date(year, month, 1)) - make_date(year, month, 1) + 1) AS INTEGER)
+         AS expected_hours,
+       hours_present / (24 * (last_day(make_date(year, month, 1)) - make_date(year, month, 1) + 1))
+         AS completeness,
+       temp_hours
+FROM months"""
+
+HOURLY_GAP_RUNS_SQL = """
+SELECT source_file, timestamp_local AS gap_after, next_ts AS gap_before,
+       CAST(ceil(date_diff('second', timestamp_local, next_ts) / 3600.0) - 1 AS BIGINT) AS missing_hours
+FROM (SELECT source_file, timestamp_local,
+             lead(timestamp_local) OVER (PARTITION BY source_file ORDER BY timestamp_local) AS next_ts
+      FROM (SELECT DISTINCT source_file, timestamp_local FROM silver_hourly))
+WHERE next_ts IS NOT NULL AND date_diff('second', timestamp_local, next_ts) > 3600"""
+
+CROSS_FILE_STATION_DUPLICATES_SQL = f"""
+SELECT {_CODE_SQL} AS station_code, timestamp_local, count(DISTINCT source_file) AS n_files,
+       max({_T}) - min({_T}) AS temp_spread
+FROM silver_hourly WHERE {_CODE_SQL} IS NOT NULL
+GROUP BY ALL HAVING count(DISTINCT source_file) >= 2"""
+
+UTC_LOCAL_MONTH_SHIFT_SQL = """
+SELECT partition_year, partition_month, count(*) AS rows,
+       count(*) FILTER (WHERE year(timestamp_local) <> partition_year
+                         OR month(timestamp_local) <> partition_month) AS shifted_rows
+FROM silver_hourly GROUP BY ALL"""
+
+COLUMN_FILL_RATES_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, partition_year, count(*) AS rows, count({c}) AS non_null,
+       count({c}) / count(*) AS fill_rate
+FROM silver_hourly GROUP BY partition_year""" for c in P.MEASURES)
+
+STATION_COVERAGE_SPAN_SQL = f"""
+SELECT station_code, first_hour, last_hour, hours, files,
+       hours / (floor(date_diff('second', first_hour, last_hour) / 3600.0) + 1) AS span_coverage
+FROM (SELECT {_CODE_SQL} AS station_code, min(timestamp_local) AS first_hour,
+             max(timestamp_local) AS last_hour, count(DISTINCT timestamp_local) AS hours,
+             count(DISTINCT source_file) AS files
+      FROM silver_hourly WHERE {_CODE_SQL} IS NOT NULL GROUP BY 1)"""
+
+SHORT_GAP_INTERPOLATION_SQL = f"""
+WITH pts AS (
+  SELECT source_file, timestamp_local, first({_T}) AS v
+  FROM silver_hourly WHERE {_T} IS NOT NULL GROUP BY ALL
+), pairs AS (
+  SELECT source_file, timestamp_local AS a, v AS v_a,
+         lead(timestamp_local) OVER w AS b, lead(v) OVER w AS v_b
+  FROM pts WINDOW w AS (PARTITION BY source_file ORDER BY timestamp_local)
+), short AS (
+  SELECT *, date_diff('second', a, b) / 3600.0 AS gap FROM pairs
+  WHERE b IS NOT NULL AND date_diff('second', a, b) > 3600 AND date_diff('second', a, b) <= 4 * 3600
+)
+SELECT source_file, a + to_hours(k) AS timestamp_local, v_a + (v_b - v_a) * k / gap AS temp_filled
+FROM (SELECT *, unnest(generate_series(1, CAST(ceil(gap) AS BIGINT) - 1)) AS k FROM short)
+WHERE a + to_hours(k) < b"""
+
+SYNOPTIC_3HOUR_RESAMPLE_SQL = f"""
+SELECT source_file,
+       date_trunc('day', timestamp_local) + to_hours(CAST(floor(hour(timestamp_local) / 3) * 3 AS BIGINT))
+         AS bin_start,
+       count(*) AS n_rows, {_mean_sql(_T)} AS mean_temp,
+       CAST(sum(CAST({_P} AS DECIMAL(38,6))) AS DOUBLE) AS precip,
+       max(CASE WHEN {_WS} >= 0 THEN {_WS} END) AS max_wind
+FROM silver_hourly GROUP BY ALL"""
+
+HEAT_INDEX_DAILY_MAX_SQL = f"""
+SELECT {_KEY_SQL} AS municipio, CAST(timestamp_local AS DATE) AS data_local,
+       max({_heat_index_sql(_T, _H)}) AS max_heat_index_c, count(*) AS hours
+FROM silver_hourly WHERE {_T} IS NOT NULL AND {_H} IS NOT NULL GROUP BY ALL"""
