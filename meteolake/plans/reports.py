@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.operators import approx, climate, clean, hourly, ingest, stations
+from meteolake.operators import approx, climate, clean, hourly, ingest, models, stations
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs
@@ -349,3 +349,21 @@ def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_proximity_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.station_proximity_components(_catalog(spark, data_dir))
+
+
+# Models ------------------------------------------------------------------------------------------
+
+def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.station_climate_clusters(_silver(spark, data_dir), _catalog(spark, data_dir))
+
+
+def hourly_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.hourly_temperature_imputation(_silver(spark, data_dir))
+
+
+def rain_next_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.rain_next_day_classifier(_gold(spark, data_dir))
+
+
+def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.reading_anomaly_scores(_silver(spark, data_dir))
