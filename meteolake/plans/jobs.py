@@ -98,8 +98,13 @@ def read_silver(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_gold(spark: SparkSession, path: str) -> DataFrame:
-    """The daily mart with its fixed schema (partition values keep their declared types)."""
-    return read_layer(spark, path, P.GOLD_SCHEMA).select(*[f.name for f in P.GOLD_SCHEMA.fields])
+    """The daily mart with its fixed schema (partition values keep their declared types).
+
+    An empty station name is stored as the default partition and reads back as
+    null; null keys never reach the mart, so null here always means ''.
+    """
+    gold = read_layer(spark, path, P.GOLD_SCHEMA)
+    return gold.withColumn("municipio", F.coalesce("municipio", F.lit("")))
 
 
 def raw_to_gold(spark: SparkSession, landing: DataFrame, root: str,
