@@ -48,19 +48,20 @@ def normalize_hour(c: str | Column) -> Column:
 def parse_utc_timestamp(date_col: str | Column, hour_col: str | Column) -> Column:
     """Date text plus hour text read as yyyy/M/d HHMM; null unless it is a real time.
 
-    Built from integer parts with try_make_timestamp_ntz, so the session time
-    zone never shifts the value and invalid dates (Feb 30, hour 24) give null.
+    One regular expression validates the shape; the parts are then cut by
+    position and built with try_make_timestamp_ntz, so the session time zone
+    never shifts the value and invalid dates (Feb 30, hour 24) give null.
     """
-    text = F.concat(_col(date_col), F.lit(" "), normalize_hour(hour_col))
-    ok = text.rlike(TIMESTAMP_PATTERN)
+    date, hour = _col(date_col), normalize_hour(hour_col)
+    ok = F.concat(date, F.lit(" "), hour).rlike(TIMESTAMP_PATTERN)
+    ymd = F.split(date, "/", 3)
 
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, TIMESTAMP_PATTERN, i).cast("int")
+    def part(c: Column) -> Column:
+        return c.cast("int")
 
-    return F.when(
-        ok,
-        F.try_make_timestamp_ntz(part(1), part(2), part(3), part(4), part(5), F.lit(0)),
-    )
+    return F.when(ok, F.try_make_timestamp_ntz(
+        part(ymd[0]), part(ymd[1]), part(ymd[2]),
+        part(F.substring(hour, 1, 2)), part(F.substring(hour, 3, 2)), F.lit(0)))
 
 
 def shift_hours(ts: str | Column, hours: int) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
+from meteolake.session import spread
 from meteolake.functions.parsing import (
     is_number_text,
     parse_number,
@@ -52,22 +53,19 @@ def typed_readings(bronze: DataFrame,
     Measures absent from the input become null columns.
     """
     rules = P.range_rules(list(measures))
-    cols = []
-    for m in measures:
-        if m in bronze.columns:
-            v = parse_number(m)
-            if m in rules:
-                v = F.when(_range_check(v, *rules[m]), v)
-        else:
-            v = F.lit(None).cast("double")
-        cols.append(v.alias(m))
-    typed = bronze.select(
+    parsed = bronze.select(
         *[F.col(c) for c in keep],
         parse_utc_timestamp("data", "hora_utc").alias("timestamp_utc"),
-        *cols,
+        *[(parse_number(m) if m in bronze.columns else F.lit(None).cast("double")).alias(m)
+          for m in measures],
         "municipio",
         "source_file",
     )
+    # Range rules in a second projection over the parsed columns: each raw value
+    # is parsed once, although the rule reads the parsed value twice.
+    typed = parsed.withColumns({
+        m: F.when(_range_check(F.col(m), *rules[m]), F.col(m)) for m in measures if m in rules
+    })
     has_measure = F.lit(False)
     for m in measures:
         has_measure = has_measure | F.col(m).isNotNull()
@@ -86,7 +84,7 @@ def bronze_to_silver(bronze: DataFrame,
     With an Observation, rows_in, dropped_bad_timestamp and dropped_no_measures
     are gathered while the plan runs (no second pass); see cleaning_audit_row.
     """
-    typed = typed_readings(bronze, measures, keep=order_cols)
+    typed = typed_readings(spread(bronze, *order_cols), measures, keep=order_cols)
     if observation is not None:
         typed = typed.observe(
             observation,
@@ -95,10 +93,15 @@ def bronze_to_silver(bronze: DataFrame,
             F.count_if(F.col("timestamp_utc").isNotNull() & ~F.col("has_measure")).alias(
                 "dropped_no_measures"),
         )
-    valid = typed.where(F.col("timestamp_utc").isNotNull() & F.col("has_measure"))
-    first = Window.partitionBy(*DEDUP_KEY).orderBy(*[F.col(c).asc() for c in order_cols])
-    kept = (valid.withColumn("_rank", F.row_number().over(first))
-            .where(F.col("_rank") == 1))
+    # Only the cheap time check runs before the shuffle. Rows without measures
+    # rank after every row with one and are dropped behind the window, which
+    # keeps the optimizer from copying the 17 parsing expressions into a filter
+    # (each value is parsed once); the map-side group limit still trims copies.
+    timed = typed.where(F.col("timestamp_utc").isNotNull())
+    first = Window.partitionBy(*DEDUP_KEY).orderBy(
+        F.col("has_measure").desc(), *[F.col(c).asc() for c in order_cols])
+    kept = (timed.withColumn("_rank", F.row_number().over(first))
+            .where((F.col("_rank") == 1) & F.col("has_measure")))
     silver = kept.select(
         *[F.col(m) for m in measures],
         "municipio",

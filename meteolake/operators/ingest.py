@@ -21,23 +21,25 @@ from meteolake.functions.parsing import parse_number, strip_value
 # A ';' outside double quotes (an even number of quotes follows it).
 UNQUOTED_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
 # Python's str.strip white space, as found in Latin-1 text.
-_WS = r"[\s\x1c-\x1f\x85\xa0]"
+_WS_CHARS = " \t\n\r\x0b\x0c\x1c\x1d\x1e\x1f\x85\xa0"
 
 
 def _is_blank(c: Column) -> Column:
-    return F.regexp_replace(c, f"{_WS}+", "") == ""
+    return F.btrim(c, F.lit(_WS_CHARS)) == ""
 
 
 def split_fields(line: Column) -> Column:
-    """';'-separated fields, honouring double quotes; quoted fields are unquoted."""
-    fields = F.when(F.contains(line, F.lit('"')), F.split(line, UNQUOTED_SEPARATOR, -1)) \
-        .otherwise(F.split(line, ";", -1))
-    return F.transform(
-        fields,
+    """';'-separated fields, honouring double quotes; quoted fields are unquoted.
+
+    Lines without a quote (nearly all) take a plain split.
+    """
+    quoted = F.transform(
+        F.split(line, UNQUOTED_SEPARATOR, -1),
         lambda f: F.when(f.rlike(r'^".*"\z'),
                          F.replace(F.substring(f, 2, F.length(f) - 2), F.lit('""'), F.lit('"')))
         .otherwise(f),
     )
+    return F.when(F.contains(line, F.lit('"')), quoted).otherwise(F.split(line, ";", -1))
 
 
 def station_name(preamble: Column, words=P.STATION_LINE_WORDS,
@@ -136,16 +138,33 @@ def header_variants(files: DataFrame) -> DataFrame:
     )
 
 
-def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES) -> DataFrame:
-    """Non-blank lines after the header, with their file's header and station name."""
+def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES,
+               headers: dict[str, str] | None = None) -> DataFrame:
+    """Non-blank lines after the header, with their file's station name and header width.
+
+    Everything per file (station name, header width and, with headers, the
+    field position of each output column) is computed in a projection before
+    the lines are exploded, so it runs once per file rather than once per line
+    and the file's line array is not carried along each exploded row.
+    """
     header = header_of(files)
-    with_meta = files.where(header.isNotNull()).select(
-        "partition_year", "source_file", "path", "member_order",
-        header.alias("header"),
-        station_name(preamble_of(files)).alias("municipio"),
-        F.posexplode(F.slice(F.col("lines"), lines + 2, 1 << 30)).alias("pos", "line"),
-    )
-    return (with_meta.where(~_is_blank(F.col("line")))
+    per_file = {
+        "partition_year": F.col("partition_year"),
+        "source_file": F.col("source_file"),
+        "path": F.col("path"),
+        "member_order": F.col("member_order"),
+        "municipio": station_name(preamble_of(files)),
+        "header_width": F.size(F.split(header, ";", -1)).cast("int"),
+        "_data": F.slice(F.col("lines"), lines + 2, 1 << 30),
+    }
+    if headers:
+        names = F.split(header, ";", -1)
+        per_file["_positions"] = F.array(*[
+            F.array_position(names, F.lit(h)).cast("int") for h in headers])
+    meta = files.where(header.isNotNull()).select(*[c.alias(n) for n, c in per_file.items()])
+    keep = [n for n in per_file if n != "_data"]
+    exploded = meta.select(*keep, F.posexplode("_data").alias("pos", "line"))
+    return (exploded.where(~_is_blank(F.col("line")))
             .withColumn("line_no", (F.col("pos") + lines + 2).cast("int"))
             .drop("pos"))
 
@@ -155,7 +174,7 @@ def malformed_lines(files: DataFrame) -> DataFrame:
     rows = data_lines(files).select(
         "partition_year", "source_file", "line_no", "line",
         F.size(split_fields(F.col("line"))).cast("int").alias("n_fields"),
-        F.size(F.split(F.col("header"), ";", -1)).cast("int").alias("header_fields"),
+        F.col("header_width").alias("header_fields"),
     )
     return (rows.where(F.col("n_fields") != F.col("header_fields"))
             .withColumn("action", F.when(F.col("n_fields") < F.col("header_fields"),
@@ -169,21 +188,18 @@ def raw_rows(files: DataFrame, headers: dict[str, str] = P.SOURCE_HEADERS) -> Da
     nulls, empty fields become null and text is otherwise kept as written.
     Lineage columns (path, member_order, line_no) give the read order.
     """
-    lines = data_lines(files)
-    header = F.split(F.col("header"), ";", -1)
-    fields = split_fields(F.col("line"))
+    lines = data_lines(files, headers=headers)
     parsed = lines.select(
         "partition_year", "source_file", "path", "member_order", "line_no", "municipio",
-        header.alias("_header"), fields.alias("_fields"),
-    ).where(F.size("_fields") <= F.size("_header"))
+        "header_width", "_positions", split_fields(F.col("line")).alias("_fields"),
+    ).where(F.size("_fields") <= F.col("header_width"))
 
-    def column_for(source_header: str) -> Column:
-        pos = F.array_position(F.col("_header"), F.lit(source_header)).cast("int")
-        value = F.try_element_at(F.col("_fields"), pos)
-        return F.when(pos > 0, F.nullif(value, F.lit("")))
+    def column_for(i: int) -> Column:
+        pos = F.col("_positions")[i]
+        return F.when(pos > 0, F.nullif(F.try_element_at(F.col("_fields"), pos), F.lit("")))
 
     return parsed.select(
-        *[column_for(h).alias(name) for h, name in headers.items()],
+        *[column_for(i).alias(name) for i, name in enumerate(headers.values())],
         "municipio", "source_file", "partition_year",
         F.col("path").alias("archive_path"), "member_order", "line_no",
     )
