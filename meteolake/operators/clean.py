@@ -115,14 +115,17 @@ def bronze_to_silver(bronze: DataFrame,
 
 def with_row_fates(bronze: DataFrame,
                    order_cols: Sequence[str] = ("read_seq",),
-                   measures: Sequence[str] = P.MEASURES) -> DataFrame:
+                   measures: Sequence[str] = P.MEASURES,
+                   keep_raw: bool = False) -> DataFrame:
     """Every raw row with its cleaning fate: kept, bad_timestamp, no_measures or duplicate.
 
     The first eligible row per key is found with a grouped minimum joined back
     on the key (partial aggregation absorbs keys with many copies), not with a
     window over the key, so a key holding a large share of rows stays cheap.
+    With keep_raw the raw row travels along as a struct column "raw".
     """
-    typed = typed_readings(bronze, measures, keep=order_cols)
+    source = bronze.withColumn("raw", F.struct(*bronze.columns)) if keep_raw else bronze
+    typed = typed_readings(source, measures, keep=[*order_cols, *(["raw"] if keep_raw else [])])
     order = F.struct(*[F.col(c) for c in order_cols])
     eligible = typed.where(F.col("timestamp_utc").isNotNull() & F.col("has_measure"))
     firsts = eligible.groupBy(*DEDUP_KEY).agg(F.min(order).alias("_kept"))

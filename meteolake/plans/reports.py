@@ -142,12 +142,11 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Removed raw rows with their reason; the quarantine is written with the raw rows."""
     path = run_folder(spark, "rejects")
-    fates = clean.with_row_fates(_bronze(spark, data_dir))
+    fates = clean.with_row_fates(_bronze(spark, data_dir), keep_raw=True)
     rejected = fates.where(F.col("reason").isNotNull()).select(
-        "read_seq", "reason",
+        "raw.*", "reason",
         F.when(F.col("reason") == "duplicate", F.col("_kept.read_seq")).alias("kept_read_seq"))
-    raw = _bronze(spark, data_dir)
-    write_layer(raw.join(rejected, "read_seq"), path, ["reason"])
+    write_layer(rejected, path, ["reason"])
     return spark.read.parquet(path).select("read_seq", "reason", "kept_read_seq")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from meteolake import profile as P
 from meteolake.functions.parsing import station_key
-from meteolake.operators.clean import valid_time_rows
+from meteolake.operators.clean import DUCKDB_UTC_TIME, valid_time_rows
 from meteolake.operators.rollup import finish_metrics, metric_aggregates
 from meteolake.plans.jobs import read_gold
 from meteolake.sources.layers import write_layer
@@ -111,3 +111,15 @@ def start_late_reading_report(bronze: DataFrame, report_path: str, checkpoint: s
               .outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start(report_path)
+
+
+# Reference answer in DuckDB SQL over bronze_hourly: the batch definition of late rows.
+STREAM_LATE_READING_REPORT_SQL = f"""
+SELECT read_seq, source_file, ts AS timestamp_utc, high_water,
+       CAST(floor(date_diff('second', ts, high_water) / 3600) AS BIGINT) AS lag_hours
+FROM (SELECT read_seq, source_file, ts,
+             max(ts) OVER (PARTITION BY source_file ORDER BY read_seq
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS high_water
+      FROM (SELECT read_seq, source_file, CAST({DUCKDB_UTC_TIME} AS TIMESTAMP) AS ts
+            FROM bronze_hourly) WHERE ts IS NOT NULL)
+WHERE high_water IS NOT NULL AND ts < high_water - INTERVAL 24 HOUR"""
