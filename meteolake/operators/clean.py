@@ -50,9 +50,11 @@ def typed_readings(bronze: DataFrame,
 
     Adds timestamp_utc (null when the time fails to parse) and has_measure. Rows
     are not filtered, so reports can count what the cleaning stage removes.
-    Measures absent from the input become null columns.
+    Measures absent from the input become null columns. A small input is first
+    spread over all cores (see session.spread); a large one is left as it is.
     """
     rules = P.range_rules(list(measures))
+    bronze = spread(bronze, *(list(keep) or ["source_file", "data", "hora_utc"]))
     parsed = bronze.select(
         *[F.col(c) for c in keep],
         parse_utc_timestamp("data", "hora_utc").alias("timestamp_utc"),
@@ -84,7 +86,7 @@ def bronze_to_silver(bronze: DataFrame,
     With an Observation, rows_in, dropped_bad_timestamp and dropped_no_measures
     are gathered while the plan runs (no second pass); see cleaning_audit_row.
     """
-    typed = typed_readings(spread(bronze, *order_cols), measures, keep=order_cols)
+    typed = typed_readings(bronze, measures, keep=order_cols)
     if observation is not None:
         typed = typed.observe(
             observation,
@@ -119,19 +121,23 @@ def with_row_fates(bronze: DataFrame,
                    keep_raw: bool = False) -> DataFrame:
     """Every raw row with its cleaning fate: kept, bad_timestamp, no_measures or duplicate.
 
-    The first eligible row per key is found with a grouped minimum joined back
-    on the key (partial aggregation absorbs keys with many copies), not with a
-    window over the key, so a key holding a large share of rows stays cheap.
+    One pass: the first usable row of each (UTC hour, file) key is a window
+    minimum over the key, so every value is parsed once and there is no join.
+    Rows without a valid time are not grouped at all (each gets its own window
+    partition), so they never collect in one null-key partition.
     With keep_raw the raw row travels along as a struct column "raw".
     """
     source = bronze.withColumn("raw", F.struct(*bronze.columns)) if keep_raw else bronze
     typed = typed_readings(source, measures, keep=[*order_cols, *(["raw"] if keep_raw else [])])
     order = F.struct(*[F.col(c) for c in order_cols])
-    eligible = typed.where(F.col("timestamp_utc").isNotNull() & F.col("has_measure"))
-    firsts = eligible.groupBy(*DEDUP_KEY).agg(F.min(order).alias("_kept"))
-    tagged = typed.withColumn("_order", order).join(firsts, DEDUP_KEY, "left")
+    timed = F.col("timestamp_utc").isNotNull()
+    eligible = timed & F.col("has_measure")
+    alone = F.when(~timed, F.xxhash64(*[F.col(c) for c in order_cols]))
+    key = Window.partitionBy(*DEDUP_KEY, alone)
+    tagged = (typed.withColumn("_order", order)
+              .withColumn("_kept", F.min(F.when(eligible, F.col("_order"))).over(key)))
     reason = (
-        F.when(F.col("timestamp_utc").isNull(), F.lit("bad_timestamp"))
+        F.when(~timed, F.lit("bad_timestamp"))
         .when(~F.col("has_measure"), F.lit("no_measures"))
         .when(F.col("_order") != F.col("_kept"), F.lit("duplicate"))
     )

@@ -17,7 +17,7 @@ from meteolake.operators import approx, climate, clean, hourly, ingest, models,
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs
-from meteolake.session import run_folder
+from meteolake.session import run_folder, spread
 from meteolake.sources import archives as arc
 from meteolake.sources.layers import read_table, write_layer
 
@@ -27,7 +27,8 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_hourly")
+    """The raw table, spread over all cores when it is small: every row is parsed."""
+    return spread(read_table(spark, data_dir, "bronze_hourly"), "read_seq")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:

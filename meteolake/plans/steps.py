@@ -25,13 +25,14 @@ from meteolake.operators import ingest
 from meteolake.operators.clean import bronze_to_silver, typed_readings, with_row_fates
 from meteolake.operators.rollup import conform, daily_rollup, metric_aggregates, require_columns
 from meteolake.plans import jobs
-from meteolake.session import run_folder
+from meteolake.session import run_folder, spread
 from meteolake.sources import archives as arc
 from meteolake.sources.layers import read_layer, read_table, write_layer
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "bronze_hourly")
+    """The raw table, spread over all cores when it is small: every row is parsed."""
+    return spread(read_table(spark, data_dir, "bronze_hourly"), "read_seq")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
