@@ -27,7 +27,6 @@ log = logging.getLogger("meteolake.jobs")
 
 # The stored raw layer keeps its lineage so the cleaning stage can order rows
 # by archive year, archive path, member order and line number.
-LINEAGE_COLUMNS = ["archive_path", "member_order", "line_no"]
 READ_ORDER = ["partition_year", "archive_path", "member_order", "line_no"]
 BRONZE_STORED_SCHEMA = T.StructType(
     P.BRONZE_SCHEMA.fields[:-1]

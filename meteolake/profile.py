@@ -6,8 +6,6 @@ other headers, ranges or time zone only needs a different profile.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import types as T
 
 # Source header -> raw/cleaned column name, for the two time columns and the
@@ -149,19 +147,3 @@ SILVER_SCHEMA = T.StructType(
 BRONZE_PARTITIONS = ["partition_year"]
 SILVER_PARTITIONS = ["partition_year", "partition_month"]
 GOLD_PARTITIONS = ["ano", "mes", "municipio"]
-
-
-@dataclass(frozen=True)
-class Profile:
-    """Bundle of format and rule settings passed to the jobs."""
-
-    years: tuple[int, int] = DEFAULT_YEARS
-    utc_offset_hours: int = UTC_OFFSET_HOURS
-    member_marker: str = MEMBER_MARKER
-    member_extension: str = MEMBER_EXTENSION
-    preamble_lines: int = PREAMBLE_LINES
-    measures: tuple[str, ...] = tuple(MEASURES)
-    daily_metrics: dict = field(default_factory=lambda: dict(DAILY_METRICS))
-
-
-DEFAULT_PROFILE = Profile()

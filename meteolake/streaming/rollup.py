@@ -19,6 +19,7 @@ from meteolake.functions.parsing import station_key
 from meteolake.operators.clean import DUCKDB_UTC_TIME, valid_time_rows
 from meteolake.operators.rollup import finish_metrics, metric_aggregates
 from meteolake.plans.jobs import read_gold
+from meteolake.session import work_root
 from meteolake.sources.layers import write_layer
 
 _KEY = ["data_local", "municipio"]
@@ -42,8 +43,12 @@ def _merge_days(spark: SparkSession, gold_path: str):
 
 def start_stream_rollup(silver: DataFrame, gold_path: str, checkpoint: str,
                         available_now: bool = False) -> StreamingQuery:
-    """Maintain the daily mart from a stream of cleaned hourly readings."""
+    """Maintain the daily mart from a stream of cleaned hourly readings.
+
+    Each micro-batch's merge is checkpointed in the session's shared work folder.
+    """
     spark = silver.sparkSession
+    work_root(spark)
     sources = sorted({src for _, src, _, _ in P.DAILY_METRICS.values() if src in silver.columns})
     hourly = silver.select(
         F.to_date("timestamp_local").alias("data_local"),
