@@ -22,8 +22,19 @@ from meteolake.functions.parsing import (
     utc_to_local,
 )
 from meteolake.operators import ingest
-from meteolake.operators.clean import bronze_to_silver, typed_readings, with_row_fates
-from meteolake.operators.rollup import conform, daily_rollup, metric_aggregates, require_columns
+from meteolake.operators.clean import (
+    DUCKDB_UTC_TIME,
+    bronze_to_silver,
+    typed_readings,
+    with_row_fates,
+)
+from meteolake.operators.rollup import (
+    SILVER_TO_GOLD_SQL,
+    conform,
+    daily_rollup,
+    metric_aggregates,
+    require_columns,
+)
 from meteolake.plans import jobs
 from meteolake.session import run_folder, spread
 from meteolake.sources import archives as arc
@@ -424,3 +435,57 @@ def to_fixed_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
         r = round_half_even(F.col(name), s)
         cols += [r.alias(f"{name}_double"), to_decimal(r, p, s).alias(name)]
     return daily.select("data_local", "municipio", *cols)
+
+
+_GOLD_SQL = f"WITH gold AS ({SILVER_TO_GOLD_SQL})"
+_UTC_SQL = f"CAST({DUCKDB_UTC_TIME} AS TIMESTAMP)"
+
+# Reference answers in DuckDB SQL over bronze_hourly and silver_hourly.
+DROP_INVALID_TIMESTAMPS_SQL = f"""
+SELECT read_seq, data, hora_utc, source_file FROM bronze_hourly WHERE {_UTC_SQL} IS NULL"""
+
+PARSE_TIMESTAMP_SQL = f"""SELECT read_seq, data, hora_utc, {_UTC_SQL} AS timestamp_utc FROM bronze_hourly"""
+
+UTC_TO_LOCAL_TIME_SQL = f"""
+SELECT read_seq, ts AS timestamp_utc, ts - INTERVAL 3 HOUR AS timestamp_local
+FROM (SELECT read_seq, {_UTC_SQL} AS ts FROM bronze_hourly) WHERE ts IS NOT NULL"""
+
+UTC_PARTITION_KEYS_SQL = f"""
+SELECT read_seq, ts AS timestamp_utc, CAST(year(ts) AS INTEGER) AS partition_year,
+       CAST(month(ts) AS INTEGER) AS partition_month
+FROM (SELECT read_seq, {_UTC_SQL} AS ts FROM bronze_hourly) WHERE ts IS NOT NULL"""
+
+NORMALIZE_HOUR_TEXT_SQL = """
+SELECT hora_utc, lpad(replace(hora_utc, ' UTC', ''),
+                      CAST(greatest(length(replace(hora_utc, ' UTC', '')), 4) AS INTEGER), '0') AS hour,
+       count(*) AS rows
+FROM bronze_hourly GROUP BY hora_utc"""
+
+LOCAL_DATE_SQL = """
+SELECT source_file, timestamp_local, CAST(timestamp_local AS DATE) AS data_local FROM silver_hourly"""
+
+NORMALIZE_STATION_KEY_SQL = """
+SELECT municipio, upper(replace(municipio, ' ', '_')) AS station_key, count(*) AS rows
+FROM silver_hourly GROUP BY municipio"""
+
+DROP_NULL_GROUP_KEYS_SQL = """
+SELECT source_file, timestamp_local, municipio FROM silver_hourly
+WHERE timestamp_local IS NULL OR municipio IS NULL"""
+
+DAILY_ROLLUP_METRICS_SQL = SILVER_TO_GOLD_SQL
+
+LOCAL_PARTITION_KEYS_SQL = f"{_GOLD_SQL} SELECT data_local, municipio, ano, mes FROM gold"
+
+
+def _metric_sql(name: str) -> str:
+    return f"{_GOLD_SQL} SELECT data_local, municipio, {name} FROM gold"
+
+
+DAILY_TEMP_MAX_SQL = _metric_sql("temp_maxima_diaria_c")
+DAILY_TEMP_MIN_SQL = _metric_sql("temp_minima_diaria_c")
+DAILY_PRECIPITATION_SQL = _metric_sql("precipitacao_total_diaria_mm")
+DAILY_TEMP_MEAN_SQL = _metric_sql("temp_media_diaria_c")
+DAILY_HUMIDITY_MEAN_SQL = _metric_sql("umidade_media_diaria_percentual")
+DAILY_RADIATION_SQL = _metric_sql("radiacao_total_diaria_kj_m2")
+DAILY_WIND_MEAN_SQL = _metric_sql("vento_velocidade_media_diaria_ms")
+DAILY_WIND_MAX_SQL = _metric_sql("vento_rajada_maxima_diaria_ms")
