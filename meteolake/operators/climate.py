@@ -116,18 +116,25 @@ def _runs(days: DataFrame, part: list[str]) -> DataFrame:
 
 
 def dry_spell_lengths(gold: DataFrame) -> DataFrame:
-    """Longest run of consecutive dry days per station key and year (0 if none)."""
-    dry = gold.where(F.col(PRECIP) < RAINY_DAY_MM).select("municipio", "ano", "data_local", TMAX)
-    spells = _runs(dry, ["municipio", "ano"])
-    best = Window.partitionBy("municipio", "ano").orderBy(F.col("days").desc(), "start_date")
-    longest = (spells.withColumn("_r", F.row_number().over(best)).where("_r = 1")
-               .select("municipio", "ano", F.col("days").alias("longest_spell"),
-                       F.col("start_date").alias("spell_start")))
-    keys = gold.select("municipio", "ano").distinct()
-    return keys.join(longest, ["municipio", "ano"], "left").select(
+    """Longest run of consecutive dry days per station key and year (0 if none).
+
+    One pass over the mart: dry and wet days form separate islands, so every
+    (key, year) appears through its islands even without a dry day.
+    """
+    dry = F.col(PRECIP) < RAINY_DAY_MM
+    days = gold.select("municipio", "ano", "data_local", dry.alias("_dry"))
+    order = Window.partitionBy("municipio", "ano", "_dry").orderBy("data_local")
+    islands = (days.withColumn("_island", _day_number() - F.row_number().over(order))
+               .groupBy("municipio", "ano", "_dry", "_island")
+               .agg(F.min("data_local").alias("start"), F.count(F.lit(1)).alias("days")))
+    best = islands.groupBy("municipio", "ano").agg(
+        F.max(F.when(F.col("_dry"), F.struct(
+            F.col("days"), F.negative(F.unix_date("start")).alias("neg_start"))))
+        .alias("_best"))
+    return best.select(
         "municipio", "ano",
-        F.coalesce("longest_spell", F.lit(0)).cast("int").alias("longest_spell"),
-        "spell_start")
+        F.coalesce(F.col("_best.days"), F.lit(0)).cast("int").alias("longest_spell"),
+        F.date_from_unix_date(F.negative(F.col("_best.neg_start"))).alias("spell_start"))
 
 
 def heat_wave_runs(gold: DataFrame, min_days: int = 3) -> DataFrame:

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from meteolake.operators.climate import TEMP
 from meteolake.operators.rollup import SILVER_TO_GOLD_SQL
+from meteolake.session import work_root
 
 BLOCK_SIZE = 256
 MIN_COMMON_DAYS = 30
@@ -97,8 +98,11 @@ def _block_pair_correlations(min_days: int):
 def station_pair_correlation(gold: DataFrame, min_days: int = MIN_COMMON_DAYS,
                              block_size: int = BLOCK_SIZE) -> DataFrame:
     """Pearson correlation of daily mean temperature for key pairs a < b with enough common days."""
+    work_root(gold.sparkSession)
+    # The key count sizes the blocks; the daily values are checkpointed so the
+    # count and the correlation read them instead of recomputing the rollup.
     days = gold.where(F.col(TEMP).isNotNull()).select(
-        "municipio", "data_local", F.col(TEMP).cast("double").alias("v"))
+        "municipio", "data_local", F.col(TEMP).cast("double").alias("v")).checkpoint()
     n_keys = days.agg(F.count_distinct("municipio")).first()[0] or 0
     blocks = max(1, math.ceil(n_keys / block_size))
     block = F.pmod(F.xxhash64("municipio"), F.lit(blocks)).cast("int")
