@@ -106,24 +106,34 @@ def station_month_completeness(silver: DataFrame) -> DataFrame:
     )
 
 
-def with_next_time(points: DataFrame, key: str, ts: str = "timestamp_local") -> DataFrame:
-    """Adds next_ts: the next later ts of the same key, or null for the last one.
+def with_next_time(points: DataFrame, key: str, ts: str = "timestamp_local",
+                   value: str | None = None) -> DataFrame:
+    """Adds next_ts (and next_value for value): the next later point of the same key.
 
     points must hold distinct (key, ts). The lead runs inside (key, month)
-    buckets; the first ts of each key's next non-empty bucket fills the last
-    row of a bucket. Window partitions are bounded by a month of points.
+    buckets, so window partitions are bounded by a month of points however
+    large a key is. The first point of each bucket comes out of the same
+    window (no second pass over the points); a lead over those few rows per
+    key links each bucket's last point to the next non-empty bucket.
     """
-    bucketed = points.withColumn("_bucket", F.trunc(ts, "month"))
     inner = Window.partitionBy(key, "_bucket").orderBy(ts)
-    bucketed = bucketed.withColumn("_next_in", F.lead(ts).over(inner))
-    firsts = points.groupBy(key, F.trunc(ts, "month").alias("_bucket")).agg(
-        F.min(ts).alias("_first"))
+    cols = {"_next_in": F.lead(ts).over(inner), "_rn": F.row_number().over(inner)}
+    if value:
+        cols["_next_v_in"] = F.lead(value).over(inner)
+    bucketed = points.withColumn("_bucket", F.trunc(ts, "month")).withColumns(cols)
     following = Window.partitionBy(key).orderBy("_bucket")
-    links = firsts.select(key, "_bucket",
-                          F.lead("_first").over(following).alias("_next_bucket_first"))
-    return (bucketed.join(links, [key, "_bucket"])
-            .withColumn("next_ts", F.coalesce("_next_in", "_next_bucket_first"))
-            .drop("_bucket", "_next_in", "_next_bucket_first"))
+    firsts = bucketed.where(F.col("_rn") == 1)
+    links = firsts.select(
+        key, "_bucket", F.lead(ts).over(following).alias("_next_bucket_first"),
+        *([F.lead(value).over(following).alias("_next_bucket_v")] if value else []))
+    out = (bucketed.join(links, [key, "_bucket"])
+           .withColumn("next_ts", F.coalesce("_next_in", "_next_bucket_first")))
+    drop = ["_bucket", "_next_in", "_rn", "_next_bucket_first"]
+    if value:
+        out = out.withColumn("next_value", F.when(F.col("_next_in").isNotNull(), F.col("_next_v_in"))
+                             .otherwise(F.col("_next_bucket_v")))
+        drop += ["_next_v_in", "_next_bucket_v"]
+    return out.drop(*drop)
 
 
 def _hours_between(a: str, b: str) -> Column:
@@ -149,16 +159,12 @@ def short_gap_interpolation(silver: DataFrame, max_missing: int = 3) -> DataFram
     t = P.AIR_TEMPERATURE
     points = (silver.where(F.col(t).isNotNull())
               .groupBy("source_file", "timestamp_local").agg(F.first(t).alias("v")))
-    nxt = with_next_time(points.select("source_file", "timestamp_local"), "source_file")
-    after = points.select("source_file", F.col("timestamp_local").alias("next_ts"),
-                          F.col("v").alias("v_b"))
-    pairs = (nxt.join(points, ["source_file", "timestamp_local"])
+    pairs = (with_next_time(points, "source_file", value="v")
              .where(F.col("next_ts").isNotNull())
              .withColumn("_gap", _hours_between("timestamp_local", "next_ts"))
-             .where((F.col("_gap") > 1) & (F.col("_gap") <= max_missing + 1))
-             .join(after, ["source_file", "next_ts"]))
+             .where((F.col("_gap") > 1) & (F.col("_gap") <= max_missing + 1)))
     filled = pairs.select(
-        "source_file", "timestamp_local", "next_ts", "v", "v_b", "_gap",
+        "source_file", "timestamp_local", "next_ts", "v", F.col("next_value").alias("v_b"), "_gap",
         F.explode(F.sequence(F.lit(1), F.ceil("_gap").cast("int") - 1)).alias("_k"),
     ).withColumn("_h", F.col("timestamp_local") + F.make_dt_interval(F.lit(0), F.col("_k")))
     filled = filled.where(F.col("_h") < F.col("next_ts"))
