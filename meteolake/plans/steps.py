@@ -103,7 +103,7 @@ def write_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingestion rules ---------------------------------------------------------------------------------
 
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Archive members with the name filter's verdict (state marker and .csv in any case)."""
+    """Archive members with the name filter's result (state marker and .csv in any case)."""
     landing = read_table(spark, data_dir, "landing_archives")
     members = arc.archive_members(arc.year_archives(landing), inflate=False)
     return members.where(F.col("member_name").isNotNull()).select(

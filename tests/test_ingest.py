@@ -42,7 +42,7 @@ def sample_landing(spark):
     full_row = "2023/01/01;0100 UTC;" + ";".join(f"{i},5" for i in range(17)) + ";"
     reordered = ";".join(["Hora UTC", "Data"] + list(P.MEASURE_HEADERS)[:4]) + ";"
     a2023 = make_zip([
-        ("INMET_NE_PB_A320_2025.CSV", station_file(
+        ("OBS_NE_PB_A320_2025.CSV", station_file(
             "ESTACAO:;JOAO PESSOA", "Data;Hora;Temp. Inst.;Temp. Max.;Temp. Min.;",
             ["01/01/2025;0000;25.3;26.1;24.8;", "01/01/2025;0100;25.1;25.9;24.7;"])),
         ("2023/OBS_NE_PB_X1_SÃO_2023.csv", station_file(
@@ -143,7 +143,7 @@ def test_raw_rows_match_brute_force(spark, landing):
 
 def test_reference_sample_file(spark, landing):
     rows = [r for r in jobs.archives_to_raw_rows(landing).collect()
-            if r["source_file"] == "INMET_NE_PB_A320_2025.CSV"]
+            if r["source_file"] == "OBS_NE_PB_A320_2025.CSV"]
     assert len(rows) == 2
     assert {r["municipio"] for r in rows} == {"JOAO PESSOA"}
     # Its header has "Hora", not "Hora UTC": only Data maps to a raw column.
@@ -158,9 +158,9 @@ def test_archive_index_and_members(spark, landing):
     assert index["landing/a/2023.zip"]["member_count"] == 7
     members = arc.archive_members(arc.year_archives(landing), inflate=False).collect()
     selected = sorted(r["member_name"] for r in members if r["selected"])
-    assert selected == ["2023/OBS_NE_PB_X1_SÃO_2023.csv", "INMET_NE_PB_A320_2025.CSV",
-                        "OBS_NE_PB_X1_SAO_2024.CSV", "OBS_NE_PB_X2_PATOS_2023.CSV",
-                        "OBS_NE_PB_X9_DANIFICADO_2023.CSV"]
+    assert selected == sorted(["2023/OBS_NE_PB_X1_SÃO_2023.csv", "OBS_NE_PB_A320_2025.CSV",
+                               "OBS_NE_PB_X1_SAO_2024.CSV", "OBS_NE_PB_X2_PATOS_2023.CSV",
+                               "OBS_NE_PB_X9_DANIFICADO_2023.CSV"])
     orders = sorted(r["member_order"] for r in members if r["path"] == "landing/a/2023.zip")
     assert orders == list(range(1, 8))
 
