@@ -16,10 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.textbytes import LOWER, SPACE, closed, mix, text_slices
+from meteolake.llm.textbytes import LOWER, SPACE, closed, text_slices
 
-Q = 8
-EDIT_SHARE = 0.1  # edits allowed for each character of a passage
+Q = 12
+EDIT_SHARE = 0.05  # edits allowed for each character of a passage
 ITEMS = 20_000  # passages that one pass over the documents looks for
 _FILTER_BITS = 22
 
@@ -27,11 +27,15 @@ _PLAIN = np.where(SPACE, 32, LOWER).astype(np.uint8)
 
 
 def _qgrams(plain: np.ndarray) -> np.ndarray:
-    """The Q bytes from each place on as one number."""
-    out = np.zeros(max(0, len(plain) - Q + 1), np.uint64)
-    for k in range(Q):
-        out = (out << np.uint64(8)) | plain[k:k + len(out)]
-    return out
+    """A 64-bit hash of the Q bytes from each place on."""
+    n = len(plain) - Q + 1
+    if n <= 0:
+        return np.empty(0, np.uint64)
+    eight = np.ndarray((len(plain) - 7,), "<u8", np.ascontiguousarray(plain), strides=(1,))  # the 8 bytes from each place on
+    h = eight[:n] * np.uint64(0x9E3779B97F4A7C15)
+    h ^= h >> np.uint64(32)
+    h += eight[Q - 8:Q - 8 + n]
+    return h * np.uint64(0xD6E8FEB86659FD93)
 
 
 @dataclass
@@ -49,14 +53,14 @@ class Passages:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], edit_share: float) -> Passages:
-        kept = [(i, p) for i, text in rows if len(p := _PLAIN[np.frombuffer(" ".join((text or "").split()).encode(), np.uint8)]) >= Q]
+        kept = [(i, p) for i, text in rows if len(p := _PLAIN[np.frombuffer(" ".join((text or "").lower().split()).encode(), np.uint8)]) >= Q]
         size = np.array([len(p) for _, p in kept], dtype=np.int64)
-        edits = np.minimum((size * edit_share).astype(np.int64), (size - Q) // Q)
+        edits = np.minimum((size * edit_share).astype(np.int64), np.maximum(0, size // Q - 2))
         grams = [_qgrams(p) for _, p in kept]
         every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         order = np.argsort(every, kind="stable")
         found = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        found[mix(every) >> np.uint64(64 - _FILTER_BITS)] = True
+        found[every >> np.uint64(64 - _FILTER_BITS)] = True
         return cls([i for i, _ in kept], [p for _, p in kept], edits, size - Q + 1 - Q * edits, every[order],
                    np.repeat(np.arange(len(kept)), [len(g) for g in grams])[order],
                    np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.empty(0, np.int64), found)
@@ -80,7 +84,7 @@ def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) ->
     """(text, passage, place): each passage once for each text that holds it."""
     plain = _PLAIN[data]
     grams = _qgrams(plain)
-    hits = np.flatnonzero(passages.filter[mix(grams) >> np.uint64(64 - _FILTER_BITS)])
+    hits = np.flatnonzero(passages.filter[grams >> np.uint64(64 - _FILTER_BITS)])
     low = np.searchsorted(passages.grams, grams[hits], "left")
     times = np.searchsorted(passages.grams, grams[hits], "right") - low
     at = np.repeat(hits, times)
@@ -91,14 +95,14 @@ def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) ->
     # so some band holds all of it.
     width = passages.edits[item] + 1
     band = np.concatenate([diagonal // width, diagonal // width + 1])
-    item, text, diagonal = (np.concatenate([x, x]) for x in (item, text, diagonal))
-    order = np.lexsort((band, item, text))
-    key = np.column_stack([text, item, band])[order]
-    starts = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]).any(axis=1)])) if len(key) else np.empty(0, np.int64)
-    counts = np.diff(np.concatenate([starts, [len(key)]]))
+    item, text = (np.concatenate([x, x]) for x in (item, text))
+    span = len(data) + 2 * int(passages.edits.max(initial=0)) + 1024  # more than there are bands
+    regions, counts = np.unique((text * len(passages.ids) + item) * span + band + 512, return_counts=True)
+    pair, band = regions // span, regions % span - 512
+    text, item = pair // max(1, len(passages.ids)), pair % max(1, len(passages.ids))
     out: dict[tuple[int, int], int] = {}
-    for s in starts[counts >= passages.least[key[starts, 1]]].tolist():
-        t, i, b = key[s].tolist()
+    for r in np.flatnonzero(counts >= passages.least[item]).tolist():
+        t, i, b = int(text[r]), int(item[r]), int(band[r])
         if (t, i) in out:
             continue
         edits = int(passages.edits[i])
@@ -114,7 +118,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
 
     A passage counts as held if the document has it with at most edit_share edits for
     each of its bytes, whatever the case and kind of white space; place is about
-    where it begins, in bytes. Passages shorter than 8 bytes, and null texts,
+    where it begins, in bytes. Passages shorter than 12 bytes, and null texts,
     match nothing. The benchmark is searched in blocks of bounded size, so it may
     be of any length.
     """
@@ -134,7 +138,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
                             batch.column(0).slice(first, last - first).take(pa.array(text)),
                             pa.array([shared.value.ids[i] for i in item], pa.int64()), pa.array(place, pa.int64())], ["doc_id", "item_id", "place"])
 
-        own = docs.select(F.col("doc_id").cast("long"), closed(text)).mapInArrow(search, "doc_id long, item_id long, place long")
+        own = docs.select(F.col("doc_id").cast("long"), F.lower(closed(text))).mapInArrow(search, "doc_id long, item_id long, place long")
         result = own if result is None else result.unionByName(own)
     return result
 

@@ -12,10 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.groups import candidate_groups, components, in_blocks, roots, runs_of
+from meteolake.llm.groups import candidate_groups, components, in_blocks, roots, runs_of, stored
 from meteolake.llm.sidefiles import KeySet
 from meteolake.llm.textbytes import closed, mix, text_slices, window_hashes, word_hashes
-from meteolake.session import run_folder
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -119,18 +118,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
     included. Equal texts are compared once. A null or empty text has no links, nor
     has a document without doc_id. Rows that share a doc_id are one document.
     """
-    spark = docs.sparkSession
     bands, rows = bands_for(similarity, recall)
-    folder = run_folder(spark, "sketches")
-    sketches(docs, bands, rows, text).write.parquet(folder)
-    sketch = spark.read.parquet(folder)
+    sketch = stored(sketches(docs, bands, rows, text), "sketches")
     texts = sketch.where("same is not null and doc_id is not null").groupBy("same").agg(
         F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.min("bands").alias("bands"))
-    folder = run_folder(spark, "texts")
-    texts.write.parquet(folder)
-    texts = spark.read.parquet(folder)
+    texts = stored(texts, "texts")
     by_band = texts.select("id", F.posexplode("bands").alias("band", "bucket"))
-    members = by_band.join(candidate_groups(by_band.select("bucket", "id")), "bucket").checkpoint()
+    members = stored(by_band.join(candidate_groups(by_band.select("bucket", "id")), "bucket"), "members")
     groups_of = members.groupBy("id").agg(F.map_from_entries(F.collect_list(F.struct("band", "bucket"))).alias("groups"))  # one for each band at most
     groups_of = groups_of.select("id", F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), lambda b: F.coalesce(F.try_element_at("groups", b), F.lit(0))).alias("groups"))
     sets = _sets(docs, KeySet(groups_of.select("id")), text)
@@ -155,7 +149,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
             yield pa.RecordBatch.from_arrays([pa.array(ids[some]), pa.array(links[some]), pa.array(roots(ids, linked)[some])], ["id", "links", "root"])
 
     found = in_blocks(members.join(content, "id")).mapInArrow(verify, "id long, links long, root long")
-    found = found.groupBy("id", "root").agg(F.sum("links").alias("links")).checkpoint()
+    found = stored(found.groupBy("id", "root").agg(F.sum("links").alias("links")), "links")
     classes = components(found.select(F.col("id").alias("a"), F.col("root").alias("b")))
     links = found.groupBy("id").agg(F.sum("links").alias("links")).join(classes, "id")
     known = texts.select("same", "id", "copies").join(links, "id", "left").select(

@@ -31,14 +31,22 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 def _repeated_words(words: Column) -> Column:
     """Words that lie in a window of three words found twice or more."""
     windows = F.when(F.size(words) >= 3, F.transform(
-        F.sequence(F.lit(0), F.size(words) - 3),
-        lambda i: F.struct(F.xxhash64(F.get(words, i), F.get(words, i + 1), F.get(words, i + 2)).alias("h"), i.alias("i"))))
-    same = lambda s, x, k: F.coalesce(F.get(s, k)["h"] == x["h"], F.lit(False))
-    twice = lambda s: F.filter(s, lambda x, k: same(s, x, k + 1) | F.when(k > 0, same(s, x, k - 1)).otherwise(False))
+        F.slice(words, 1, F.size(words) - 2), lambda w, i: F.xxhash64(w, F.get(words, i + 1), F.get(words, i + 2))))
+    previous = lambda s, k: F.when(k > 0, F.get(s, k - 1))
+    again = lambda h: F.array_distinct(_let(F.sort_array(h), lambda s: F.filter(s, lambda x, k: F.coalesce(x == previous(s, k), F.lit(False)))))
     covered = lambda p: F.aggregate(F.transform(p, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(p, k + 1) - x, F.lit(3)))),
                                     F.lit(0), lambda total, n: total + n)
-    positions = _let(F.sort_array(windows), lambda s: F.sort_array(F.transform(twice(s), lambda x: x["i"])))
-    return F.coalesce(_let(positions, covered), F.lit(0)).cast("long")
+    places = lambda h, chosen: F.filter(F.transform(h, lambda x, i: F.when(chosen(x, i), i)), lambda i: i.isNotNull())
+    # Few repeated windows are looked up one by one; many are found by sorting all windows with their places.
+    placed = lambda h: F.sort_array(F.transform(h, lambda x, i: F.struct(x.alias("h"), i.alias("i"))))
+    same = lambda s, x, k: F.coalesce(F.get(s, k)["h"] == x["h"], F.lit(False))
+    sorted_places = lambda h: _let(placed(h), lambda s: F.sort_array(F.transform(
+        F.filter(s, lambda x, k: same(s, x, k + 1) | F.when(k > 0, same(s, x, k - 1)).otherwise(False)), lambda x: x["i"])))
+    found = lambda h: _let(again(h), lambda d: F.when(
+        F.size(d) <= 50, places(h, lambda x, i: F.array_contains(d, x))).otherwise(sorted_places(h)))
+    # A set of the hashes tells at less cost that nothing repeats, as in most texts.
+    repeated = _let(windows, lambda h: F.when(F.size(F.array_distinct(h)) < F.size(h), _let(found(h), covered)))
+    return F.coalesce(repeated, F.lit(0)).cast("long")
 
 
 def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -60,10 +68,9 @@ def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
         "_measures").withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"))
 
 
-def _buckets(tokens: Column, of: Callable[[Column], Column]) -> tuple[Column, Column]:
-    """of(bucket) for every token, and for every token with the one after it."""
-    bucket = lambda *parts: of(F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int"))
-    return (F.transform(tokens, lambda t: bucket(t)), F.transform(tokens, lambda t, i: bucket(t, F.get(tokens, i + 1), F.lit(2))))
+def _bucket(*parts: Column) -> Column:
+    """The bucket of an n-gram: a token, or a token with the one after it and a 2."""
+    return F.pmod(F.xxhash64(*parts), F.lit(BUCKETS)).cast("int")
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, text: str = "text", sample: int = TRUSTED_SAMPLE) -> list[float]:
@@ -77,7 +84,9 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, text: str = "text", sampl
         F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < F.lit((1 << 30) * min(1.0, sample / max(1, total))))
     marked = docs.select("doc_id", text).join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
     tokens = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_TOKEN), F.lit(0))
-    counts = marked.select("trusted", F.explode(_let(tokens, lambda t: F.concat(*_buckets(t, lambda b: b)))).alias("bucket")).groupBy(
+    pairs = marked.select("trusted", tokens.alias("t")).select("trusted", F.explode(F.arrays_zip("t", F.expr("slice(t, 2, greatest(size(t) - 1, 0))").alias("next"))).alias("p"))
+    both = F.array(_bucket(F.col("p.t")), _bucket(F.col("p.t"), F.col("p.next"), F.lit(2)))
+    counts = pairs.select("trusted", F.explode(both).alias("bucket")).groupBy(
         "bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t")).collect()  # at most BUCKETS rows
     n, t = [1.0] * BUCKETS, [1.0] * BUCKETS
     for row in counts:
@@ -97,8 +106,8 @@ def judge(docs: DataFrame, trusted: DataFrame, text: str = "text", least_ratio:
     """
     weights = F.split(F.lit(",".join(f"{w:.6f}" for w in ratio_weights(docs, trusted, text))), ",").cast("array<double>")
     tokens = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_TOKEN), F.lit(0))
-    total = lambda values: F.aggregate(values, F.lit(0.0), lambda a, b: a + b)
-    ratio = _let(tokens, lambda t: F.when(F.size(t) > 0, sum(total(x) for x in _buckets(t, lambda b: F.get(weights, b))) / (2 * F.size(t))).otherwise(0.0))
+    weight = lambda t: F.transform(t, lambda x, i: F.get(weights, _bucket(x)) + F.get(weights, _bucket(x, F.get(t, i + 1), F.lit(2))))
+    ratio = _let(tokens, lambda t: F.when(F.size(t) > 0, F.aggregate(weight(t), F.lit(0.0), lambda a, b: a + b) / (2 * F.size(t))).otherwise(0.0))
     return with_word_counts(docs, text).withColumn("ratio", ratio).withColumn(
         "kept", ~F.col("base_failed") & (F.col("ratio") >= least_ratio))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -55,6 +56,9 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.keep_words = keep_words
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary.values()) + 1, dtype=bool)  # ids that end a run of letters
+        self.closes[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._clear()
 
     def _clear(self) -> None:
@@ -63,10 +67,28 @@ class WordEncoder:
         self.ends = np.zeros(1 << 16, np.int64)  # of each slot's ids
         self.ends[0] = 1  # slot 0 is the id 0 that closes a document
 
-    def _learn(self, keys: list[int], words: list[str]) -> None:
+    def _encoded(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words, and how many each has; either all words are of letters alone or none is."""
+        if not words[0].isalpha():
+            return self._one_by_one(words)
+        joined = self.tokenizer.encode_batch_fast([" ".join(words[i:i + 100]) for i in range(0, len(words), 100)], add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(e.ids for e in joined), np.uint32)
+        ends = np.flatnonzero(self.closes[ids]) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._one_by_one(words)
+
+    def _one_by_one(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(encoded), np.uint32), np.fromiter(map(len, encoded), np.int64, len(encoded))
+
+    def _learn(self, keys: list[int], words: list[str]) -> None:
+        """Store the ids of new words; words of letters alone are encoded many at a time."""
+        for letters in (True, False):
+            own = [(k, w) for k, w in zip(keys, words, strict=True) if w.isalpha() == letters]
+            if own:
+                self._store([k for k, _ in own], *self._encoded([w for _, w in own]))
+
+    def _store(self, keys: list[int], ids: np.ndarray, lengths: np.ndarray) -> None:
         used = len(self.slots) + 1
-        lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         start = self.ends[used - 1]
         ends = start + np.cumsum(lengths)
         while len(self.ends) < used + len(keys):
@@ -74,7 +96,7 @@ class WordEncoder:
         while len(self.ids) < ends[-1]:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         self.ends[used:used + len(keys)] = ends
-        self.ids[start:ends[-1]] = np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum()))
+        self.ids[start:ends[-1]] = ids
         self.slots.update(zip(keys, range(used, used + len(keys)), strict=True))
 
     def _word_slots(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
