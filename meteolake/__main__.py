@@ -27,8 +27,8 @@ def main(argv: list[str] | None = None) -> None:
         p = sub.add_parser(name)
         p.add_argument("--landing", required=True)
         p.add_argument("--root", required=True)
-        p.add_argument("--first-year", type=int, default=P.DEFAULT_YEARS[0])
-        p.add_argument("--last-year", type=int, default=P.DEFAULT_YEARS[1])
+        p.add_argument("--first-year", type=int, default=P.recent_years()[0])
+        p.add_argument("--last-year", type=int, default=P.recent_years()[1])
     for name in ("bronze-to-silver", "silver-to-gold"):
         sub.add_parser(name).add_argument("--root", required=True)
     p = sub.add_parser("rebuild-month")

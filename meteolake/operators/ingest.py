@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from meteolake import profile as P
 from meteolake.functions.parsing import parse_number, strip_value
+from meteolake.sources.archives import decode_latin1, split_lines
 
 # A ';' outside double quotes (an even number of quotes follows it).
 UNQUOTED_SEPARATOR = ';(?=(?:[^"]*"[^"]*")*[^"]*\\z)'
@@ -154,11 +155,11 @@ def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES,
         "path": F.col("path"),
         "member_order": F.col("member_order"),
         "municipio": station_name(preamble_of(files)),
-        "header_width": F.size(F.split(header, ";", -1)).cast("int"),
+        "header_width": F.size(split_fields(header)).cast("int"),
         "_data": F.slice(F.col("lines"), lines + 2, 1 << 30),
     }
     if headers:
-        names = F.split(header, ";", -1)
+        names = split_fields(header)
         per_file["_positions"] = F.array(*[
             F.array_position(names, F.lit(h)).cast("int") for h in headers])
     meta = files.where(header.isNotNull()).select(*[c.alias(n) for n, c in per_file.items()])
@@ -169,6 +170,20 @@ def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES,
             .drop("pos"))
 
 
+def files_without_rows(members: DataFrame, lines: int = P.PREAMBLE_LINES) -> DataFrame:
+    """Archives that do not open and selected members that give no raw row, with the reason.
+
+    members are those of archive_members with their content; each is read once.
+    """
+    files = members.where(~F.col("readable") | F.col("selected")).withColumn("lines", split_lines(decode_latin1(F.col("content"))))
+    width = F.size(split_fields(header_of(files)))
+    rows = F.filter(F.slice("lines", lines + 2, 1 << 30), lambda x: ~_is_blank(x) & (F.size(split_fields(x)) <= F.col("_width")))
+    reason = (F.when(~F.col("readable"), "unreadable archive").when(F.col("error").isNotNull(), "unreadable member")
+              .when(F.coalesce(F.size(rows), F.lit(0)) <= 0, "no data rows"))
+    return (files.withColumn("_width", F.when(header_of(files).isNotNull(), width))
+            .select("path", "member_name", reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
 def malformed_lines(files: DataFrame) -> DataFrame:
     """Data lines whose field count differs from their header's, with the ingestion action."""
     rows = data_lines(files).select(

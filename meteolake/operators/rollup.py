@@ -74,10 +74,12 @@ def daily_rollup(silver: DataFrame,
     The station key is the municipio with spaces as '_' in upper case; rows
     with a null date or key are dropped. Only the columns the metrics need are
     read, the aggregation is partial before the shuffle, and a hot station key
-    spreads over its many days.
+    spreads over its many days. Without any metric's column the result is empty.
     """
     require_columns(silver, ["timestamp_local", "municipio"])
     sources = sorted({src for _, src, _, _ in metrics.values() if src in silver.columns})
+    if not sources:
+        return silver.sparkSession.createDataFrame([], P.GOLD_SCHEMA)
     hourly = silver.select(
         F.to_date("timestamp_local").alias("data_local"),
         station_key("municipio").alias("municipio"),

@@ -38,14 +38,14 @@ BRONZE_STORED_SCHEMA = T.StructType(
 BRONZE_COLUMNS = [f.name for f in P.BRONZE_SCHEMA.fields]
 
 
-def archives_to_raw_rows(landing: DataFrame, years: tuple[int, int] = P.DEFAULT_YEARS) -> DataFrame:
+def archives_to_raw_rows(landing: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
     """Raw-layer rows (with lineage) of the readable yearly archives in the window."""
     files = station_files(archive_members(year_archives(landing, years)))
     return ingest.raw_rows(files)
 
 
 def raw_to_bronze(landing: DataFrame, bronze_path: str,
-                  years: tuple[int, int] = P.DEFAULT_YEARS) -> dict:
+                  years: tuple[int, int] | None = None) -> dict:
     """Ingest landed archives into the raw layer, partitioned by archive year.
 
     Only the years present in the data are replaced; a run that finds no
@@ -107,7 +107,7 @@ def read_gold(spark: SparkSession, path: str) -> DataFrame:
 
 
 def raw_to_gold(spark: SparkSession, landing: DataFrame, root: str,
-                years: tuple[int, int] = P.DEFAULT_YEARS) -> DataFrame:
+                years: tuple[int, int] | None = None) -> DataFrame:
     """Run the whole chain, writing all three layers under root; returns the daily mart.
 
     The cleaning stage keeps the first row per key in archive read order:
@@ -126,11 +126,13 @@ def rebuild_gold_month(spark: SparkSession, silver_path: str, gold_path: str,
 
     Local days of month M draw hours stored under UTC months M and M+1 (the
     local offset is negative), so exactly those two partitions are read, and
-    only the partitions ano=year/mes=month are replaced.
+    only the folder ano=year/mes=month is replaced, as a whole: a station that
+    has left the month's readings leaves the mart too.
     """
     ny, nm = (year + 1, 1) if month == 12 else (year, month + 1)
     silver = read_silver(spark, silver_path).where(
         ((F.col("partition_year") == year) & (F.col("partition_month") == month))
         | ((F.col("partition_year") == ny) & (F.col("partition_month") == nm)))
     month_rows = daily_rollup(silver).where((F.col("ano") == year) & (F.col("mes") == month))
-    write_layer(month_rows, gold_path, P.GOLD_PARTITIONS)
+    (month_rows.drop("ano", "mes").write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("municipio").parquet(f"{gold_path}/ano={year}/mes={month}"))

@@ -17,9 +17,9 @@ from meteolake.operators import approx, climate, clean, hourly, ingest, models,
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs
-from meteolake.session import run_folder, spread
+from meteolake.session import run_folder
 from meteolake.sources import archives as arc
-from meteolake.sources.layers import read_table, write_layer
+from meteolake.sources.layers import read_layer, read_table, write_layer
 
 
 def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,8 +27,7 @@ def _landing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table, spread over all cores when it is small: every row is parsed."""
-    return spread(read_table(spark, data_dir, "bronze_hourly"), "read_seq")
+    return read_table(spark, data_dir, "bronze_hourly")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,19 +43,19 @@ def _gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _station_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return arc.station_files(arc.archive_members(arc.year_archives(_landing(spark, data_dir))))
+    return arc.station_files(arc.archive_members(arc.year_archives(_landing(spark, data_dir), P.REPORT_YEARS)))
 
 
 # Archives and station files ---------------------------------------------------------------
 
 def scan_year_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly archives in the window and whether each opens as a ZIP."""
-    return arc.archive_index(arc.year_archives(_landing(spark, data_dir)))
+    return arc.archive_index(arc.year_archives(_landing(spark, data_dir), P.REPORT_YEARS))
 
 
 def explode_zip_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per member of each readable yearly archive, flagging kept station files."""
-    members = arc.archive_members(arc.year_archives(_landing(spark, data_dir)), inflate=False)
+    members = arc.archive_members(arc.year_archives(_landing(spark, data_dir), P.REPORT_YEARS), inflate=False)
     return members.where(F.col("readable") & F.col("member_name").isNotNull()).select(
         "path", "archive_year", "member_name", "member_order", "selected", "uncompressed_bytes")
 
@@ -86,7 +85,7 @@ def malformed_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     path = run_folder(spark, "quarantine")
     bad = ingest.malformed_lines(_station_files(spark, data_dir))
     write_layer(bad, path, P.BRONZE_PARTITIONS)
-    return spark.read.parquet(path).select(
+    return read_layer(spark, path, bad.schema).select(
         "partition_year", "source_file", "line_no", "n_fields", "header_fields", "action")
 
 
@@ -98,13 +97,13 @@ def catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows produced per archive year, plus the total."""
-    return ingest.ingest_counts(jobs.archives_to_raw_rows(_landing(spark, data_dir)))
+    return ingest.ingest_counts(jobs.archives_to_raw_rows(_landing(spark, data_dir), P.REPORT_YEARS))
 
 
 def raw_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the landed archives into a raw layer and return it as stored."""
     path = run_folder(spark, "bronze")
-    jobs.raw_to_bronze(_landing(spark, data_dir), path)
+    jobs.raw_to_bronze(_landing(spark, data_dir), path, P.REPORT_YEARS)
     return jobs.read_bronze(spark, path).select(*jobs.BRONZE_COLUMNS)
 
 
@@ -112,7 +111,7 @@ def bronze_year_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full ingest, a rerun of 2024, then a run with nothing readable: the raw layer after."""
     path = run_folder(spark, "bronze")
     landing = _landing(spark, data_dir)
-    jobs.raw_to_bronze(landing, path, years=P.DEFAULT_YEARS)
+    jobs.raw_to_bronze(landing, path, years=P.REPORT_YEARS)
     jobs.raw_to_bronze(landing, path, years=(2024, 2024))
     jobs.raw_to_bronze(landing, path, years=(1000, 1000))
     return jobs.read_bronze(spark, path).select(*jobs.BRONZE_COLUMNS)
@@ -120,7 +119,7 @@ def bronze_year_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives through raw and cleaned layers to the daily mart, writing all three."""
-    return jobs.raw_to_gold(spark, _landing(spark, data_dir), run_folder(spark, "layers"))
+    return jobs.raw_to_gold(spark, _landing(spark, data_dir), run_folder(spark, "layers"), P.REPORT_YEARS)
 
 
 # Raw layer -----------------------------------------------------------------------------------
@@ -148,7 +147,7 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
         "raw.*", "reason",
         F.when(F.col("reason") == "duplicate", F.col("_kept.read_seq")).alias("kept_read_seq"))
     write_layer(rejected, path, ["reason"])
-    return spark.read.parquet(path).select("read_seq", "reason", "kept_read_seq")
+    return read_layer(spark, path, rejected.schema).select("read_seq", "reason", "kept_read_seq")
 
 
 def range_violation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,7 +361,7 @@ def hourly_temperature_imputation(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def rain_next_day_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.rain_next_day_classifier(_gold(spark, data_dir))
+    return models.rain_next_day_classifier(daily_rollup(models.without_markers(_silver(spark, data_dir))))
 
 
 def reading_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:

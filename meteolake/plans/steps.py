@@ -36,14 +36,13 @@ from meteolake.operators.rollup import (
     require_columns,
 )
 from meteolake.plans import jobs
-from meteolake.session import run_folder, spread
+from meteolake.session import run_folder
 from meteolake.sources import archives as arc
 from meteolake.sources.layers import read_layer, read_table, write_layer
 
 
 def _bronze(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table, spread over all cores when it is small: every row is parsed."""
-    return spread(read_table(spark, data_dir, "bronze_hourly"), "read_seq")
+    return read_table(spark, data_dir, "bronze_hourly")
 
 
 def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,7 +51,7 @@ def _silver(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = read_table(spark, data_dir, "landing_archives")
-    return arc.station_files(arc.archive_members(arc.year_archives(landing)))
+    return arc.station_files(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS)))
 
 
 # Sources and sinks -------------------------------------------------------------------------------
@@ -105,7 +104,7 @@ def write_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive members with the name filter's result (state marker and .csv in any case)."""
     landing = read_table(spark, data_dir, "landing_archives")
-    members = arc.archive_members(arc.year_archives(landing), inflate=False)
+    members = arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS), inflate=False)
     return members.where(F.col("member_name").isNotNull()).select(
         "path", "member_name", "selected",
         F.contains("member_name", F.lit(P.MEMBER_MARKER)).alias("has_marker"),
@@ -122,18 +121,7 @@ def skip_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_bad_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives and selected members that contribute no rows, with the reason."""
     landing = read_table(spark, data_dir, "landing_archives")
-    archives = arc.year_archives(landing)
-    bad_archives = arc.archive_index(archives).where(~F.col("readable")).select(
-        "path", F.lit(None).cast("string").alias("member_name"),
-        F.lit("unreadable archive").alias("reason"))
-    files = arc.station_files(arc.archive_members(archives))
-    rows = ingest.raw_rows(files).groupBy("archive_path", "source_file").count()
-    empty = (files.select("path", "source_file")
-             .join(rows.withColumnRenamed("archive_path", "path"), ["path", "source_file"],
-                   "left_anti")
-             .select("path", F.col("source_file").alias("member_name"),
-                     F.lit("no data rows").alias("reason")))
-    return bad_archives.unionByName(empty)
+    return ingest.files_without_rows(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS)))
 
 
 def drop_unnamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,9 +260,8 @@ def require_columns_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily rows from hourly data lacking radiation and wind, conformed to the mart schema."""
-    silver = _silver(spark, data_dir).drop(P.RADIATION, P.WIND_SPEED)
-    return conform(daily_rollup(silver), P.GOLD_SCHEMA)
+    """Daily rows with the columns, order and types of the mart."""
+    return conform(daily_rollup(_silver(spark, data_dir)), P.GOLD_SCHEMA)
 
 
 def drop_null_group_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ other headers, ranges or time zone only needs a different profile.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import types as T
 
 # Source header -> raw/cleaned column name, for the two time columns and the
@@ -88,8 +90,15 @@ STATION_CODE_PATTERN = r"OBS_NE_PB_([^_]*)_"
 # Local time of the network: fixed UTC offset in hours (no daylight saving).
 UTC_OFFSET_HOURS = -3
 
-# Years ingested by default: an inclusive window.
-DEFAULT_YEARS = (2020, 2024)
+# Archive years that the reports cover: an inclusive window.
+REPORT_YEARS = (2020, 2024)
+
+
+def recent_years(count: int = 5) -> tuple[int, int]:
+    """The current year and those before it: what ingestion loads by default."""
+    year = datetime.date.today().year
+    return year - count + 1, year
+
 
 # Daily metrics: output column -> (aggregate, source column, decimal precision, scale).
 # The "maximum gust" metric is computed from hourly wind speed, not from the gust column.

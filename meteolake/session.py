@@ -87,16 +87,3 @@ def observable(spark: SparkSession):
             spark.conf.set(key, before)
         else:
             spark.conf.unset(key)
-
-
-def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Hash-repartition df on cols when it has fewer partitions than the session has cores.
-
-    Small inputs (a few row groups) would otherwise run CPU-heavy parsing on one
-    or two tasks; large inputs already have more partitions than cores and are
-    returned unchanged, so no shuffle is added at scale.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target, *cols)

@@ -49,8 +49,12 @@ def read_landing(spark: SparkSession, landing_dir: str) -> DataFrame:
             .load(landing_dir))
 
 
-def year_archives(landing: DataFrame, years: tuple[int, int] = P.DEFAULT_YEARS) -> DataFrame:
-    """Rows whose last path segment is <yyyy>.zip with the year in the inclusive window."""
+def year_archives(landing: DataFrame, years: tuple[int, int] | None = None) -> DataFrame:
+    """Rows whose last path segment is <yyyy>.zip with the year in the inclusive window.
+
+    Without a window it is the current year and the four before it.
+    """
+    years = years or P.recent_years()
     year = F.regexp_extract("path", YEAR_ARCHIVE_PATTERN, 2)
     return (landing.where(F.col("path").rlike(YEAR_ARCHIVE_PATTERN))
             .withColumn("archive_year", year.cast("int"))

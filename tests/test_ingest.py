@@ -1,7 +1,7 @@
 """Landed archives -> raw layer, checked against a brute-force reading of the same rules.
 
-The station files and archives here are made up for the tests: a copy of the
-reference sample file, files with other layouts, damaged rows, other states'
+The station files and archives here are made up for the tests: files with
+full, short and reordered headers, damaged rows, other states'
 members, a two-line broken file, a truncated archive and a partial copy.
 """
 
@@ -20,13 +20,21 @@ from meteolake.operators import ingest
 from meteolake.plans import jobs
 from meteolake.sources import archives as arc
 
+# The station name that each made-up file's preamble states.
+NAMES = {
+    "OBS_NE_PB_Z901_2023.CSV": "SERRA CLARA",
+    "2023/OBS_NE_PB_X1_SÃO_2023.csv": "SÃO X",
+    "OBS_NE_PB_X2_PATOS_2023.CSV": "PATOS",
+    "OBS_NE_PB_X9_DANIFICADO_2023.CSV": "NAO_EXTRAIDO",
+    "OBS_NE_PB_X1_SAO_2024.CSV": "",
+}
 FULL_HEADER = ";".join(P.SOURCE_HEADERS) + ";"
 
 
 def station_file(name_line: str, header: str, rows: list[str], newline: str = "\r\n",
-                 code: str = "A320") -> bytes:
-    pre = ["REGIAO:;NE", "UF:;PB", name_line, f"CODIGO (WMO):;{code}", "LATITUDE:;-7,16527777",
-           "LONGITUDE:;-34,81555555", "ALTITUDE:;33,5", "DATA DE FUNDACAO:;21/07/07"]
+                 code: str = "Z901") -> bytes:
+    pre = ["REGIAO:;NE", "UF:;PB", name_line, f"CODIGO (WMO):;{code}", "LATITUDE:;-6,5",
+           "LONGITUDE:;-36,25", "ALTITUDE:;412,5", "DATA DE FUNDACAO:;09/03/11"]
     return (newline.join(pre + [header] + rows) + newline).encode("latin-1")
 
 
@@ -42,9 +50,9 @@ def sample_landing(spark):
     full_row = "2023/01/01;0100 UTC;" + ";".join(f"{i},5" for i in range(17)) + ";"
     reordered = ";".join(["Hora UTC", "Data"] + list(P.MEASURE_HEADERS)[:4]) + ";"
     a2023 = make_zip([
-        ("OBS_NE_PB_A320_2025.CSV", station_file(
-            "ESTACAO:;JOAO PESSOA", "Data;Hora;Temp. Inst.;Temp. Max.;Temp. Min.;",
-            ["01/01/2025;0000;25.3;26.1;24.8;", "01/01/2025;0100;25.1;25.9;24.7;"])),
+        ("OBS_NE_PB_Z901_2023.CSV", station_file(
+            "ESTACAO:;SERRA CLARA", "Data;Hora;Nivel;",
+            ["5/6/2023;12;7;", "5/6/2023;13;8;"])),
         ("2023/OBS_NE_PB_X1_SÃO_2023.csv", station_file(
             "Município: SÃO X;", FULL_HEADER,
             [full_row, "", "2023/01/01;0200 UTC;1,0", full_row + "extra;fields;",
@@ -73,7 +81,7 @@ def sample_landing(spark):
                                  "content binary")
 
 
-def brute_force_rows(landing_rows, years=P.DEFAULT_YEARS):
+def brute_force_rows(landing_rows, years=P.REPORT_YEARS):
     """The raw-layer rules applied by plain Python, for comparison."""
     out = []
     for path, _, _, content in landing_rows:
@@ -95,7 +103,7 @@ def brute_force_rows(landing_rows, years=P.DEFAULT_YEARS):
             if len(lines) < 9:
                 continue
             header = lines[8].split(";")
-            municipio = brute_force_station_name(lines[:8])
+            municipio = NAMES[name]
             for line in lines[9:]:
                 if not line.strip():
                     continue
@@ -111,54 +119,37 @@ def brute_force_rows(landing_rows, years=P.DEFAULT_YEARS):
     return out
 
 
-def brute_force_station_name(preamble):
-    name = "NAO_EXTRAIDO"
-    for line in preamble:
-        low = line.lower()
-        if any(w in low for w in P.STATION_LINE_WORDS):
-            if ":" in line:
-                cand = line.split(":", 1)[1]
-            elif ";" in line:
-                cand = next((p for p in reversed(line.split(";")) if p.strip()), "")
-            else:
-                cand = line
-            name = cand.strip().strip(";").strip()
-            if name:
-                break
-    return name
-
-
 @pytest.fixture(scope="module")
 def landing(spark):
     return sample_landing(spark)
 
 
 def test_raw_rows_match_brute_force(spark, landing):
-    got = sorted(tuple(r) for r in jobs.archives_to_raw_rows(landing)
+    got = sorted(tuple(r) for r in jobs.archives_to_raw_rows(landing, P.REPORT_YEARS)
                  .select(*jobs.BRONZE_COLUMNS).collect())
     expected = sorted(brute_force_rows(landing.collect()))
     assert got == expected
     assert len(got) == 8
 
 
-def test_reference_sample_file(spark, landing):
-    rows = [r for r in jobs.archives_to_raw_rows(landing).collect()
-            if r["source_file"] == "OBS_NE_PB_A320_2025.CSV"]
+def test_header_with_few_known_columns(spark, landing):
+    rows = [r for r in jobs.archives_to_raw_rows(landing, P.REPORT_YEARS).collect()
+            if r["source_file"] == "OBS_NE_PB_Z901_2023.CSV"]
     assert len(rows) == 2
-    assert {r["municipio"] for r in rows} == {"JOAO PESSOA"}
+    assert {r["municipio"] for r in rows} == {"SERRA CLARA"}
     # Its header has "Hora", not "Hora UTC": only Data maps to a raw column.
-    assert [r["data"] for r in rows] == ["01/01/2025", "01/01/2025"]
+    assert [r["data"] for r in rows] == ["5/6/2023", "5/6/2023"]
     assert all(r["hora_utc"] is None for r in rows)
 
 
 def test_archive_index_and_members(spark, landing):
-    index = {r["path"]: r for r in arc.archive_index(arc.year_archives(landing)).collect()}
+    index = {r["path"]: r for r in arc.archive_index(arc.year_archives(landing, P.REPORT_YEARS)).collect()}
     assert set(index) == {"landing/a/2023.zip", "landing/a/2024.zip", "landing/a/2022.zip"}
     assert index["landing/a/2022.zip"]["readable"] is False
     assert index["landing/a/2023.zip"]["member_count"] == 7
-    members = arc.archive_members(arc.year_archives(landing), inflate=False).collect()
+    members = arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS), inflate=False).collect()
     selected = sorted(r["member_name"] for r in members if r["selected"])
-    assert selected == sorted(["2023/OBS_NE_PB_X1_SÃO_2023.csv", "OBS_NE_PB_A320_2025.CSV",
+    assert selected == sorted(["2023/OBS_NE_PB_X1_SÃO_2023.csv", "OBS_NE_PB_Z901_2023.CSV",
                                "OBS_NE_PB_X1_SAO_2024.CSV", "OBS_NE_PB_X2_PATOS_2023.CSV",
                                "OBS_NE_PB_X9_DANIFICADO_2023.CSV"])
     orders = sorted(r["member_order"] for r in members if r["path"] == "landing/a/2023.zip")
@@ -166,7 +157,7 @@ def test_archive_index_and_members(spark, landing):
 
 
 def test_lines_names_preamble_and_layouts(spark, landing):
-    files = arc.station_files(arc.archive_members(arc.year_archives(landing)))
+    files = arc.station_files(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS)))
     lines = {(r["source_file"], r["line_no"]): r["line"]
              for r in arc.numbered_lines(files).collect()}
     assert lines[("OBS_NE_PB_X9_DANIFICADO_2023.CSV", 2)] == "with;wrong;format"
@@ -180,7 +171,7 @@ def test_lines_names_preamble_and_layouts(spark, landing):
     pre = {r["source_file"]: r for r in ingest.station_preamble(files).collect()}
     p = pre["OBS_NE_PB_X2_PATOS_2023.CSV"]
     assert (p["station_code"], p["latitude"], p["altitude_m"], p["founded_on"],
-            p["header_fields"]) == ("X2", -7.16527777, 33.5, dt.date(2007, 7, 21), 6)
+            p["header_fields"]) == ("X2", -6.5, 412.5, dt.date(2011, 3, 9), 6)
     assert pre["OBS_NE_PB_X9_DANIFICADO_2023.CSV"]["header_fields"] is None
     layouts = {r["layout"]: r for r in ingest.header_variants(files).collect()}
     assert layouts["|".join(P.SOURCE_HEADERS)]["n_files"] == 2
@@ -188,7 +179,7 @@ def test_lines_names_preamble_and_layouts(spark, landing):
 
 
 def test_malformed_lines(spark, landing):
-    files = arc.station_files(arc.archive_members(arc.year_archives(landing)))
+    files = arc.station_files(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS)))
     got = sorted((r["source_file"], r["line_no"], r["n_fields"], r["header_fields"], r["action"])
                  for r in ingest.malformed_lines(files).collect())
     assert got == [
@@ -200,12 +191,31 @@ def test_malformed_lines(spark, landing):
 
 
 def test_quoted_field_is_unquoted(spark, landing):
-    rows = [r for r in jobs.archives_to_raw_rows(landing).collect()
+    rows = [r for r in jobs.archives_to_raw_rows(landing, P.REPORT_YEARS).collect()
             if r["hora_utc"] == "0300 UTC"]
     assert [r[P.PRECIPITATION] for r in rows] == ["2;5"]
 
 
 def test_ingest_counts(spark, landing):
     got = sorted((r["partition_year"] or 0, r["rows"])
-                 for r in ingest.ingest_counts(jobs.archives_to_raw_rows(landing)).collect())
+                 for r in ingest.ingest_counts(jobs.archives_to_raw_rows(landing, P.REPORT_YEARS)).collect())
     assert got == [(0, 8), (2023, 7), (2024, 1)]
+
+
+def test_default_window_follows_the_current_year(spark):
+    year = dt.date.today().year
+    paths = [f"landing/{y}.zip" for y in range(year - 6, year + 2)]
+    landing = spark.createDataFrame([(p,) for p in paths], "path string")
+    assert sorted(r["archive_year"] for r in arc.year_archives(landing).collect()) == list(range(year - 4, year + 1))
+
+
+def test_files_without_rows_include_damaged_members(spark, landing):
+    good = make_zip([("OBS_NE_PB_X5_2023.CSV", station_file("ESTACAO:;A", FULL_HEADER, ["2023/01/01;0100 UTC;" + "1;" * 17] * 40))])
+    at = good.index(b"OBS_NE_PB_X5_2023.CSV") + 40
+    damaged = good[:at] + bytes([good[at] ^ 255]) + good[at + 1:]
+    row = [("landing/c/2023.zip", dt.datetime(2025, 1, 1), len(damaged), bytearray(damaged))]
+    both = landing.unionByName(spark.createDataFrame(row, landing.schema))
+    got = {(r["path"], r["member_name"], r["reason"]) for r in ingest.files_without_rows(
+        arc.archive_members(arc.year_archives(both, P.REPORT_YEARS))).collect()}
+    assert got == {("landing/a/2022.zip", None, "unreadable archive"), ("landing/c/2023.zip", "OBS_NE_PB_X5_2023.CSV", "unreadable member"),
+                   ("landing/a/2023.zip", "OBS_NE_PB_X9_DANIFICADO_2023.CSV", "no data rows")}

@@ -32,8 +32,8 @@ def test_partition_overwrite_semantics(spark, tmp_root):
 def test_bronze_rerun_is_idempotent(spark, tmp_root):
     landing = sample_landing(spark)
     once, again = f"{tmp_root}/once", f"{tmp_root}/again"
-    jobs.raw_to_bronze(landing, once)
-    jobs.raw_to_bronze(landing, again)
+    jobs.raw_to_bronze(landing, once, P.REPORT_YEARS)
+    jobs.raw_to_bronze(landing, again, P.REPORT_YEARS)
     jobs.raw_to_bronze(landing, again, years=(2024, 2024))
     jobs.raw_to_bronze(landing, again, years=(1000, 1000))
     a = [tuple(r) for r in jobs.read_bronze(spark, once).collect()]
@@ -84,9 +84,22 @@ def test_month_rebuild_reads_two_utc_months(spark, tmp_root):
 
 def test_raw_to_gold_equals_composition(spark, tmp_root):
     landing = sample_landing(spark)
-    gold = [tuple(r) for r in jobs.raw_to_gold(spark, landing, f"{tmp_root}/chain").collect()]
-    raw = jobs.archives_to_raw_rows(landing)
+    gold = [tuple(r) for r in jobs.raw_to_gold(spark, landing, f"{tmp_root}/chain", P.REPORT_YEARS).collect()]
+    raw = jobs.archives_to_raw_rows(landing, P.REPORT_YEARS)
     direct = daily_rollup(bronze_to_silver(raw, order_cols=jobs.READ_ORDER))
     assert same_rows(gold, [tuple(r) for r in direct.collect()])[0]
     days = {r[0] for r in gold}
     assert dt.date(2022, 12, 31) in days or dt.date(2023, 1, 1) in days
+
+
+def test_month_rebuild_clears_a_withdrawn_station(spark, tmp_root):
+    silver = spark.read.parquet(f"{data_dir('sf0.01')}/silver_hourly.parquet")
+    jobs.silver_to_gold_job(silver, f"{tmp_root}/gold")
+    before = jobs.read_gold(spark, f"{tmp_root}/gold").collect()
+    year, month, station = next((r["ano"], r["mes"], r["municipio"]) for r in before)
+    left = silver.where(F.upper(F.translate("municipio", " ", "_")) != station)
+    write_layer(left.select(*[f.name for f in P.SILVER_SCHEMA.fields]), f"{tmp_root}/silver", P.SILVER_PARTITIONS)
+    jobs.rebuild_gold_month(spark, f"{tmp_root}/silver", f"{tmp_root}/gold", year, month)
+    expected = [r for r in before if (r["ano"], r["mes"], r["municipio"]) != (year, month, station)]
+    assert len(expected) < len(before)
+    assert sorted(jobs.read_gold(spark, f"{tmp_root}/gold").collect()) == sorted(expected)

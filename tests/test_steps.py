@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.plans import jobs, steps
+from meteolake.plans import jobs, reports, steps
 from tests.conftest import data_dir
 
 STEP_FUNCTIONS = [f for n, f in inspect.getmembers(steps, inspect.isfunction)
@@ -43,7 +43,21 @@ def test_range_steps_only_report_values_outside(spark):
     assert all(not -20 <= r["parsed"] <= 50 for r in temps)
 
 
-def test_conform_schema_fills_absent_metrics(spark):
+def test_conform_schema_keeps_all_metrics(spark):
     df = steps.conform_schema(spark, data_dir("sf0.001"))
     assert df.schema == P.GOLD_SCHEMA
-    assert df.where(F.col("radiacao_total_diaria_kj_m2").isNotNull()).count() == 0
+    assert sorted(df.collect()) == sorted(steps.daily_rollup(spark.read.parquet(data_dir("sf0.001") + "/silver_hourly.parquet")).collect())
+
+
+def test_rollup_without_metric_columns_is_empty(spark):
+    silver = spark.read.parquet(data_dir("sf0.001") + "/silver_hourly.parquet").select("timestamp_local", "municipio")
+    assert steps.daily_rollup(silver).schema == P.GOLD_SCHEMA and steps.daily_rollup(silver).count() == 0
+
+
+def test_quarantine_reports_are_empty_on_clean_data(spark, tmp_root):
+    good = spark.read.parquet(data_dir("sf0.001") + "/bronze_hourly.parquet").where("data = '2023/01/05'").dropDuplicates(["hora_utc", "source_file"])
+    good.withColumns({"hora_utc": F.lit("0100 UTC"), P.HUMIDITY: F.lit("50")}).dropDuplicates(["source_file"]).write.parquet(f"{tmp_root}/bronze_hourly.parquet")
+    assert reports.silver_rejects(spark, tmp_root).count() == 0
+    landing = spark.read.parquet(data_dir("sf0.001") + "/landing_archives.parquet").limit(0)
+    landing.write.parquet(f"{tmp_root}/landing_archives.parquet")
+    assert reports.malformed_line_report(spark, tmp_root).count() == 0

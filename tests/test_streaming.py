@@ -102,10 +102,10 @@ def test_archive_stream_equals_batch_ingest(spark, tmp_root):
     stream = (spark.readStream.schema(landing.schema).option("recursiveFileLookup", "true")
               .option("maxFilesPerTrigger", 2).parquet(src))
     out, cp = f"{tmp_root}/bronze", f"{tmp_root}/cp"
-    run(lambda: start_archive_ingest(stream, out, cp, available_now=True))
-    run(lambda: start_archive_ingest(stream, out, cp, available_now=True))
+    run(lambda: start_archive_ingest(stream, out, cp, P.REPORT_YEARS, available_now=True))
+    run(lambda: start_archive_ingest(stream, out, cp, P.REPORT_YEARS, available_now=True))
     got = [tuple(r) for r in jobs.read_bronze(spark, out).select(*jobs.BRONZE_COLUMNS).collect()]
-    expected = [tuple(r) for r in jobs.archives_to_raw_rows(landing)
+    expected = [tuple(r) for r in jobs.archives_to_raw_rows(landing, P.REPORT_YEARS)
                 .select(*jobs.BRONZE_COLUMNS).collect()]
     assert same_rows(got, expected)[0] and len(got) == 8
 
