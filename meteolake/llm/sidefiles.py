@@ -15,8 +15,11 @@ from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meteolake.llm.groups import stored
 from meteolake.session import run_folder
 
+SHARD_KEYS = 2_000_000  # keys for each shard of a key set
+
 _maps: dict[str, np.ndarray] = {}
 
 
@@ -65,31 +68,31 @@ def has_array(folder: str, name: str) -> bool:
 class KeySet:
     """Whether given 64-bit keys are among those of a column, for use inside tasks.
 
-    The keys are stored as sorted arrays, one for each range of their values.
+    The keys are dealt by their remainder to shards of bounded size, each stored as
+    a sorted array. So hashes and small running numbers spread alike.
     """
 
     def __init__(self, keys: DataFrame):
-        """keys: one column of longs."""
-        self.folder = run_folder(keys.sparkSession, "keys")
-        folder, (name,) = self.folder, keys.columns
+        """keys: one column of longs; nulls are left out."""
+        keys = stored(keys.toDF("key").where("key is not null").distinct(), "key-rows")
+        self.folder = folder = run_folder(keys.sparkSession, "keys")
+        self.shards = max(16, keys.count() // SHARD_KEYS) | 1  # odd, so that even steps between keys do no harm
 
         def save(table: pa.Table) -> pa.Table:
-            shard = table["shard"][0].as_py()
-            values = np.unique(table["key"].to_numpy()).view(np.uint64)
-            save_array(folder, f"keys-{shard}", np.sort(values))
-            return pa.table({"shard": pa.array([shard], pa.int32())})
+            save_array(folder, f"keys-{table['shard'][0].as_py()}", np.sort(table["key"].to_numpy()))
+            return table.select(["shard"]).slice(0, 1)
 
-        found = keys.select(F.shiftrightunsigned(F.col(name), 60).cast("int").alias("shard"), F.col(name).alias("key")).where(
-            "key is not null").distinct().groupBy("shard").applyInArrow(save, "shard int").collect()
+        found = keys.select(F.pmod("key", F.lit(self.shards)).cast("int").alias("shard"), "key").groupBy("shard").applyInArrow(save, "shard int").collect()
         self.present = {r["shard"] for r in found}
 
     def holds(self, keys: np.ndarray) -> np.ndarray:
-        keys = keys.view(np.uint64)
+        keys = keys.view(np.int64)
         out = np.zeros(len(keys), dtype=bool)
-        shard = keys >> np.uint64(60)
-        for s in self.present:
-            own = np.flatnonzero(shard == s)
-            if len(own):
-                known = mapped_array(self.folder, f"keys-{s}", np.uint64)
+        shard = keys % self.shards
+        order = np.argsort(shard, kind="stable")
+        own_shards, starts = np.unique(shard[order], return_index=True)
+        for s, own in zip(own_shards.tolist(), np.split(order, starts[1:]), strict=False):
+            if s in self.present:
+                known = mapped_array(self.folder, f"keys-{s}", np.int64)
                 out[own] = known[np.minimum(np.searchsorted(known, keys[own]), len(known) - 1)] == keys[own]
         return out
