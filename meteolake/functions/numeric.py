@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -40,17 +38,6 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2.0 * radius_km) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
 
 
-def grid_cell_degrees(radius_km: float, max_abs_latitude: float) -> float:
-    """Cell size in degrees such that any two points within radius_km lie in adjacent cells.
-
-    A degree of longitude shrinks with cos(latitude), so the size is taken at the
-    largest latitude present; a degree of latitude is never shorter than that.
-    """
-    km_per_degree = math.pi * EARTH_RADIUS_KM / 180.0
-    shrink = max(math.cos(math.radians(min(max_abs_latitude, 89.0))), 1e-3)
-    return radius_km / (km_per_degree * shrink) * 1.0001
-
-
 def heat_index_c(temp_c: Column, rh: Column) -> Column:
     """US National Weather Service heat index from temperature (°C) and relative humidity (%).
 

@@ -140,9 +140,11 @@ def header_variants(files: DataFrame) -> DataFrame:
 
 
 def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES,
-               headers: dict[str, str] | None = None) -> DataFrame:
+               headers: dict[str, str] | None = None, carry: tuple[str, ...] = ()) -> DataFrame:
     """Non-blank lines after the header, with their file's station name and header width.
 
+    carry names further columns of files that every line keeps.
+
     Everything per file (station name, header width and, with headers, the
     field position of each output column) is computed in a projection before
     the lines are exploded, so it runs once per file rather than once per line
@@ -157,7 +159,7 @@ def data_lines(files: DataFrame, lines: int = P.PREAMBLE_LINES,
         "municipio": station_name(preamble_of(files)),
         "header_width": F.size(split_fields(header)).cast("int"),
         "_data": F.slice(F.col("lines"), lines + 2, 1 << 30),
-    }
+    } | {c: F.col(c) for c in carry}
     if headers:
         names = split_fields(header)
         per_file["_positions"] = F.array(*[
@@ -196,17 +198,19 @@ def malformed_lines(files: DataFrame) -> DataFrame:
                                          F.lit("padded")).otherwise(F.lit("dropped"))))
 
 
-def raw_rows(files: DataFrame, headers: dict[str, str] = P.SOURCE_HEADERS) -> DataFrame:
+def raw_rows(files: DataFrame, headers: dict[str, str] = P.SOURCE_HEADERS,
+             carry: tuple[str, ...] = ()) -> DataFrame:
     """Raw-layer rows: every source column as text under its column name.
 
     Rows with more fields than the header are dropped, shorter rows padded with
     nulls, empty fields become null and text is otherwise kept as written.
-    Lineage columns (path, member_order, line_no) give the read order.
+    Lineage columns (path, member_order, line_no) give the read order; carry
+    names further columns of files that every row keeps.
     """
-    lines = data_lines(files, headers=headers)
+    lines = data_lines(files, headers=headers, carry=carry)
     parsed = lines.select(
         "partition_year", "source_file", "path", "member_order", "line_no", "municipio",
-        "header_width", "_positions", split_fields(F.col("line")).alias("_fields"),
+        "header_width", "_positions", split_fields(F.col("line")).alias("_fields"), *carry,
     ).where(F.size("_fields") <= F.col("header_width"))
 
     def column_for(i: int) -> Column:
@@ -216,7 +220,7 @@ def raw_rows(files: DataFrame, headers: dict[str, str] = P.SOURCE_HEADERS) -> Da
     return parsed.select(
         *[column_for(i).alias(name) for i, name in enumerate(headers.values())],
         "municipio", "source_file", "partition_year",
-        F.col("path").alias("archive_path"), "member_order", "line_no",
+        F.col("path").alias("archive_path"), "member_order", "line_no", *carry,
     )
 
 

@@ -169,9 +169,7 @@ def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     files = _files(spark, data_dir)
     layout = F.array_join(F.filter(F.split(ingest.header_of(files), ";", -1),
                                    lambda f: f != ""), "|")
-    layouts = files.select("source_file", "path", layout.alias("layout"))
-    rows = ingest.raw_rows(files).withColumnRenamed("archive_path", "path")
-    return (rows.join(layouts, ["path", "source_file"])
+    return (ingest.raw_rows(files.withColumn("layout", layout), carry=("layout",))
             .groupBy("layout").agg(
                 F.count(F.lit(1)).alias("rows"),
                 *[F.count(c).alias(c) for c in P.RAW_COLUMNS]))

@@ -43,6 +43,17 @@ def test_range_steps_only_report_values_outside(spark):
     assert all(not -20 <= r["parsed"] <= 50 for r in temps)
 
 
+def test_rows_by_layout_add_up_and_leave_absent_columns_empty(spark):
+    folder = data_dir("sf0.001")
+    by_layout = steps.union_by_name(spark, folder)
+    rows = by_layout.collect()
+    assert by_layout._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow") == 1
+    assert sum(r["rows"] for r in rows) == steps.attach_file_metadata(spark, folder).agg(F.sum("count")).first()[0]
+    for header, column in P.SOURCE_HEADERS.items():
+        for r in rows:
+            assert header in r["layout"].split("|") or r[column] == 0
+
+
 def test_conform_schema_keeps_all_metrics(spark):
     df = steps.conform_schema(spark, data_dir("sf0.001"))
     assert df.schema == P.GOLD_SCHEMA
