@@ -6,8 +6,10 @@ code generation and never leave the JVM.
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from meteolake import profile as P
 
@@ -79,6 +81,22 @@ def station_key(municipio: str | Column) -> Column:
     return F.upper(F.replace(_col(municipio), F.lit(" "), F.lit("_")))
 
 
+@F.pandas_udf(StringType())
+def _decomposed(names: pd.Series) -> pd.Series:
+    """Accented letters split into letter and marks, which Spark has no function for."""
+    return names.str.normalize("NFD")
+
+
+def folded_station_key(municipio: str | Column) -> Column:
+    """Station key that ignores accents, case and the amount of white space.
+
+    Meant for distinct names: the letters are split in Python.
+    """
+    plain = F.upper(F.regexp_replace(_decomposed(_col(municipio)), r"\p{M}+", ""))
+    trimmed = F.regexp_replace(plain, r"(?U)^\s+|\s+\z", "")
+    return F.regexp_replace(trimmed, r"(?U)\s+", "_")
+
+
 def station_code(source_file: str | Column, pattern: str = P.STATION_CODE_PATTERN) -> Column:
     """Station code embedded in a station-file name; null when the name lacks it."""
     sf = _col(source_file)

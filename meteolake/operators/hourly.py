@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meteolake import profile as P
 from meteolake.functions.numeric import exact, heat_index_c
-from meteolake.functions.parsing import station_code, station_key
+from meteolake.functions.parsing import shift_hours, station_code, station_key
 
 SENTINEL = -9999.0
 
@@ -273,6 +273,28 @@ def _heat_index_sql(t: str, h: str) -> str:
 _T, _H, _P = P.AIR_TEMPERATURE, P.HUMIDITY, P.PRECIPITATION
 _WD, _WS = P.WIND_DIRECTION, P.WIND_SPEED
 
+def rain_events(silver: DataFrame, dry_hours: int = 6) -> DataFrame:
+    """Rain events per station: runs of rainy hours with at most dry_hours from one to the next.
+
+    Overlapping files count once: an hour's rain is the largest value any file has for it.
+    """
+    p = F.col(P.PRECIPITATION)
+    hours = (silver.select(station_code("source_file").alias("station_code"), "timestamp_local", p.alias("rain"))
+             .where(F.col("station_code").isNotNull() & (F.col("rain") > 0) & (F.col("rain") < float("inf")))
+             .groupBy("station_code", "timestamp_local").agg(F.max("rain").alias("rain")))
+    in_time = Window.partitionBy("station_code").orderBy("timestamp_local")
+    before = F.lag("timestamp_local").over(in_time)
+    starts = hours.withColumn("_start", F.when(
+        before.isNull() | (F.col("timestamp_local") > shift_hours(before, dry_hours)), F.col("timestamp_local")))
+    events = starts.withColumn("event_start", F.last("_start", ignorenulls=True).over(in_time))
+    return events.groupBy("station_code", "event_start").agg(
+        F.max("timestamp_local").alias("event_end"),
+        F.count(F.lit(1)).alias("rainy_hours"),
+        F.sum(exact(F.col("rain"))).cast("double").alias("total_mm"),
+        F.max("rain").alias("peak_mm"),
+        F.min(F.struct((-F.col("rain")).alias("r"), "timestamp_local")).getField("timestamp_local").alias("peak_hour"))
+
+
 # Reference answers in DuckDB SQL over silver_hourly.
 DIURNAL_TEMPERATURE_CYCLE_SQL = f"""
 SELECT {_KEY_SQL} AS municipio, CAST(hour(timestamp_local) AS INTEGER) AS local_hour,
@@ -389,3 +411,19 @@ HEAT_INDEX_DAILY_MAX_SQL = f"""
 SELECT {_KEY_SQL} AS municipio, CAST(timestamp_local AS DATE) AS data_local,
        max({_heat_index_sql(_T, _H)}) AS max_heat_index_c, count(*) AS hours
 FROM silver_hourly WHERE {_T} IS NOT NULL AND {_H} IS NOT NULL GROUP BY ALL"""
+
+RAIN_EVENTS_SQL = f"""
+WITH hours AS (
+  SELECT regexp_extract(source_file, 'OBS_NE_PB_([^_]*)_', 1) AS station_code, timestamp_local AS t,
+         max({P.PRECIPITATION}) AS rain
+  FROM silver_hourly
+  WHERE regexp_matches(source_file, 'OBS_NE_PB_([^_]*)_') AND {P.PRECIPITATION} > 0 AND isfinite({P.PRECIPITATION})
+  GROUP BY ALL),
+marked AS (
+  SELECT *, coalesce(t - lag(t) OVER w > INTERVAL 6 HOUR, true) AS starts FROM hours
+  WINDOW w AS (PARTITION BY station_code ORDER BY t)),
+numbered AS (SELECT *, count(*) FILTER (starts) OVER (PARTITION BY station_code ORDER BY t) AS event FROM marked)
+SELECT station_code, min(t) AS event_start, max(t) AS event_end, count(*) AS rainy_hours,
+       CAST(sum(CAST(rain AS DECIMAL(38,6))) AS DOUBLE) AS total_mm, max(rain) AS peak_mm,
+       arg_max(t, (rain, -epoch(t))) AS peak_hour
+FROM numbered GROUP BY station_code, event"""

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from meteolake import profile as P
+from meteolake.functions.parsing import folded_station_key, parse_utc_timestamp
 from meteolake.operators import ingest
 from meteolake.operators.clean import bronze_to_silver, cleaning_audit_row
 from meteolake.operators.rollup import daily_rollup
@@ -136,3 +137,25 @@ def rebuild_gold_month(spark: SparkSession, silver_path: str, gold_path: str,
     month_rows = daily_rollup(silver).where((F.col("ano") == year) & (F.col("mes") == month))
     (month_rows.drop("ano", "mes").write.mode("overwrite").option("partitionOverwriteMode", "static")
      .partitionBy("municipio").parquet(f"{gold_path}/ano={year}/mes={month}"))
+
+
+def rebuild_silver_month(bronze: DataFrame, silver_path: str, year: int, month: int,
+                         order_cols: Sequence[str] = ("read_seq",)) -> None:
+    """Clean one UTC month again from all raw rows, whatever archive year brought them.
+
+    Only the month's own folder is replaced, as a whole; files of other months stay.
+    """
+    start = F.make_timestamp_ntz(F.lit(year), F.lit(month), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    time = parse_utc_timestamp("data", "hora_utc")
+    of_month = bronze.where((time >= start) & (time < start + F.expr("INTERVAL 1 MONTH")))
+    (bronze_to_silver(of_month, order_cols=order_cols).drop(*P.SILVER_PARTITIONS)
+     .write.mode("overwrite").parquet(f"{silver_path}/partition_year={year}/partition_month={month}"))
+
+
+def station_keys_folded(silver: DataFrame, names: DataFrame) -> DataFrame:
+    """Cleaned rows with municipio as the folded key; names holds every municipio in use.
+
+    Each distinct name is folded once, not once for each of its hours.
+    """
+    keys = names.select("municipio").distinct().withColumn("_key", folded_station_key("municipio"))
+    return silver.join(keys, "municipio").withColumn("municipio", F.col("_key")).drop("_key")

@@ -17,7 +17,7 @@ from meteolake.operators import approx, climate, clean, hourly, ingest, models,
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs
-from meteolake.session import run_folder
+from meteolake.session import run_folder, stored
 from meteolake.sources import archives as arc
 from meteolake.sources.layers import read_layer, read_table, write_layer
 
@@ -350,6 +350,45 @@ def station_proximity_components(spark: SparkSession, data_dir: str) -> DataFram
     return stations.station_proximity_components(_catalog(spark, data_dir))
 
 
+def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station catalogue as a stored history that reports join by station and day."""
+    past = read_table(spark, data_dir, "station_catalog_past")
+    return stored(stations.catalog_history(_catalog(spark, data_dir), past), "catalog-history")
+
+
+def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Separate rain events of each station."""
+    return hourly.rain_events(_silver(spark, data_dir))
+
+
+# Late deliveries -----------------------------------------------------------------------------------
+
+DELIVERY_ORDER = ["_delivery", "read_seq"]
+
+
+def _with_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw layer followed by the later delivery, in DELIVERY_ORDER."""
+    late = read_table(spark, data_dir, "bronze_late").withColumn("_delivery", F.lit(1))
+    return _bronze(spark, data_dir).withColumn("_delivery", F.lit(0)).unionByName(late)
+
+
+def silver_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned layer after a late delivery, with only UTC January 2023 cleaned again."""
+    path = run_folder(spark, "silver-month")
+    jobs.bronze_to_silver_job(_bronze(spark, data_dir), path)
+    jobs.rebuild_silver_month(_with_late_rows(spark, data_dir), path, 2023, 1, DELIVERY_ORDER)
+    return jobs.read_silver(spark, path)
+
+
+def station_key_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart by folded station name, so that spelling variants share their days."""
+    raw = _with_late_rows(spark, data_dir)
+    silver = jobs.station_keys_folded(clean.bronze_to_silver(raw, order_cols=DELIVERY_ORDER), raw)
+    path = run_folder(spark, "folded-gold")
+    jobs.silver_to_gold_job(silver, path)
+    return jobs.read_gold(spark, path)
+
+
 # Models ------------------------------------------------------------------------------------------
 
 def station_climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

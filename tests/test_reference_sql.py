@@ -70,6 +70,7 @@ CASES = {
     "short_gap_interpolation": hourly.SHORT_GAP_INTERPOLATION_SQL,
     "synoptic_3hour_resample": hourly.SYNOPTIC_3HOUR_RESAMPLE_SQL,
     "heat_index_daily_max": hourly.HEAT_INDEX_DAILY_MAX_SQL,
+    "rain_events": hourly.RAIN_EVENTS_SQL,
     "station_name_variants": stations.STATION_NAME_VARIANTS_SQL,
     "unmatched_station_files": stations.UNMATCHED_STATION_FILES_SQL,
     "regional_precipitation_rollup": stations.REGIONAL_PRECIPITATION_ROLLUP_SQL,
