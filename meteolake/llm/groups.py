@@ -1,4 +1,4 @@
-"""Links within groups of candidates, and the classes that links form."""
+"""Links within groups of candidates."""
 
 from __future__ import annotations
 
@@ -9,8 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meteolake.session import run_folder
-
 BLOCK = 512  # members of a group that one task compares with as many others
 
 
@@ -65,33 +63,3 @@ def roots(ids: np.ndarray, linked: np.ndarray) -> np.ndarray:
         if (least == found).all():
             return found
         found = least
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """The rows written to the session's shared folder and read back, which ends their lineage."""
-    folder = run_folder(df.sparkSession, name)
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
-
-
-def components(edges: DataFrame) -> DataFrame:
-    """(id, root) of every end of an edge (a, b): root is the least id of all that hang together.
-
-    In each round every id joins the neighbour, or itself, that comes first in an
-    order drawn for the round, and the graph shrinks to the ids that were joined. So
-    long chains take a number of rounds that grows with their logarithm.
-    """
-    tidy = lambda e: e.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    edges = stored(tidy(edges), "edges")
-    ids = edges.select(F.explode(F.array("a", "b")).alias("id")).distinct().select("id", F.col("id").alias("root"))
-    turn = 0
-    while not edges.isEmpty():
-        turn += 1
-        near = edges.select(F.explode(F.expr("array(struct(a, b), struct(b AS a, a AS b), struct(a, a AS b), struct(b AS a, b))")).alias("e")).select("e.a", "e.b")
-        step = stored(near.groupBy("a").agg(F.min_by("b", F.xxhash64("b", F.lit(turn))).alias("to")), "step")
-        ids = stored(ids.join(step.withColumnRenamed("a", "root"), "root", "left").select("id", F.coalesce("to", "root").alias("root")), "ids")
-        moved = edges.join(step, "a").select(F.col("to").alias("a"), "b").join(
-            step.select(F.col("a").alias("b"), F.col("to").alias("c")), "b").select("a", F.col("c").alias("b"))
-        edges = stored(tidy(moved), "edges")
-    least = ids.groupBy("root").agg(F.min("id").alias("least"))
-    return ids.join(least, "root").select("id", F.col("least").alias("root"))

@@ -12,9 +12,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.groups import candidate_groups, components, in_blocks, roots, runs_of, stored
+from meteolake.llm.groups import candidate_groups, in_blocks, roots, runs_of
 from meteolake.llm.sidefiles import KeySet
 from meteolake.llm.textbytes import closed, mix, text_slices, window_hashes, word_hashes
+from meteolake.operators.components import components
+from meteolake.session import stored
 
 WORDS = 5
 SIMILARITY = 0.8
