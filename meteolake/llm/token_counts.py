@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.textbytes import closed, text_slices
 from meteolake.llm.tokens import shared_encoder
+from meteolake.session import stored
 
 RANGE = 1024  # lengths in one range of the suffix sums
 
@@ -68,4 +69,5 @@ def context_totals(histogram: DataFrame) -> DataFrame:
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token totals of the documents table for every context limit."""
-    return context_totals(length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet")))
+    histogram = length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return context_totals(stored(histogram, "lengths"))  # read twice, counted once
