@@ -209,10 +209,18 @@ def test_repeated_lines_equal_all_pairs(spark):
     want = {d: t and "\n".join(line for i, line in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)}
     assert {r.doc_id: r.text for r in line_dedup.remove_lines(docs, marked).collect()} == want
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
-    assert left == {d: t for d, t in want.items() if t == texts[d] or t.strip()}
+    own = lambda t, whole: t.strip() and (2 * len(t) >= len(whole) or any(len(line) >= 32 for line in t.split("\n")))
+    assert left == {d: t for d, t in want.items() if t == texts[d] or own(t, texts[d])}
     assert line_dedup.without_repeated_lines(docs.limit(0)).columns == docs.columns
 
 
+def test_copies_leave_no_headings_behind(spark):
+    body = "\n".join(f"sentence number {i} of a text that several pages carry" for i in "abcd")
+    verse = "\n".join(["a line of verse"] * 9)
+    docs = documents(spark, [f"Heading\n{body}", f"Heading\n{body}", f"Other\n{body}\n", f"{verse}\n{body[:53]}", verse, "Heading"])
+    assert sorted(r.doc_id for r in line_dedup.without_repeated_lines(docs).collect()) == [0, 3, 4, 5]
+
+
 def test_leaks_are_found_with_changes_and_nothing_else(spark):
     rng = random.Random(9)
     passages = [" ".join(random_words(rng, 25)) for _ in range(6)] + ["short", None, ""]
