@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.operators import approx, climate, clean, hourly, ingest, models, stations
+from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, models, stations
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs
@@ -117,6 +117,14 @@ def bronze_year_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_bronze(spark, path).select(*jobs.BRONZE_COLUMNS)
 
 
+def moving_window_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw layer after the yearly runs of 2023 and 2024; 2019 has left the second run's window and stays."""
+    path = run_folder(spark, "bronze-window")
+    for year in (2023, 2024):
+        jobs.raw_to_bronze(_landing(spark, data_dir), path, P.recent_years(year))
+    return jobs.read_bronze(spark, path).select(*jobs.BRONZE_COLUMNS)
+
+
 def raw_to_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archives through raw and cleaned layers to the daily mart, writing all three."""
     return jobs.raw_to_gold(spark, _landing(spark, data_dir), run_folder(spark, "layers"), P.REPORT_YEARS)
@@ -361,6 +369,11 @@ def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly.rain_events(_silver(spark, data_dir))
 
 
+def reference_evapotranspiration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Water that a reference meadow loses a day at each station, for irrigation and drought watch."""
+    return evapotranspiration.reference_evapotranspiration(_silver(spark, data_dir), _catalog(spark, data_dir))
+
+
 # Late deliveries -----------------------------------------------------------------------------------
 
 DELIVERY_ORDER = ["_delivery", "read_seq"]

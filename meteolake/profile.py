@@ -94,10 +94,10 @@ UTC_OFFSET_HOURS = -3
 REPORT_YEARS = (2020, 2024)
 
 
-def recent_years(count: int = 5) -> tuple[int, int]:
-    """The current year and those before it: what ingestion loads by default."""
-    year = datetime.date.today().year
-    return year - count + 1, year
+def recent_years(current: int | None = None, count: int = 5) -> tuple[int, int]:
+    """The current year (today's, if not given) and those before it: what ingestion loads by default."""
+    current = current or datetime.date.today().year
+    return current - count + 1, current
 
 
 # Daily metrics: output column -> (aggregate, source column, decimal precision, scale).

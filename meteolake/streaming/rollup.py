@@ -25,6 +25,12 @@ from meteolake.sources.layers import write_layer
 _KEY = ["data_local", "municipio"]
 
 
+def stored_months(spark: SparkSession, gold_path: str, changed: DataFrame) -> DataFrame:
+    """The mart's rows of the months in which days have changed; folders of other months are not read."""
+    months = [r["ano"] * 100 + r["mes"] for r in changed.select("ano", "mes").distinct().collect()]  # calendar months
+    return read_gold(spark, gold_path).where((F.col("ano") * 100 + F.col("mes")).isin(months))
+
+
 def _merge_days(spark: SparkSession, gold_path: str):
     def merge(batch: DataFrame, batch_id: int) -> None:
         changed = finish_metrics(batch).select(
@@ -32,7 +38,7 @@ def _merge_days(spark: SparkSession, gold_path: str):
             F.year("data_local").alias("ano"), F.month("data_local").alias("mes"))
         changed = changed.checkpoint()
         parts = changed.select(*P.GOLD_PARTITIONS).distinct()
-        current = read_gold(spark, gold_path).join(parts, P.GOLD_PARTITIONS, "left_semi")
+        current = stored_months(spark, gold_path, changed).join(parts, P.GOLD_PARTITIONS, "left_semi")
         kept = current.join(changed.select(*_KEY), _KEY, "left_anti")
         # Materialise before overwriting the partitions it was read from.
         merged = kept.unionByName(changed).checkpoint()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from meteolake import profile as P
 from meteolake.operators.clean import bronze_to_silver
 from meteolake.operators.rollup import daily_rollup
-from meteolake.plans import jobs
+from meteolake.plans import jobs, reports
 from meteolake.sources.layers import read_layer, write_layer
 from tests.compare import same_rows
 from tests.conftest import data_dir
@@ -41,6 +41,15 @@ def test_bronze_rerun_is_idempotent(spark, tmp_root):
     assert same_rows(a, b)[0] and len(a) == 8
 
 
+def test_yearly_runs_keep_years_that_left_the_window(spark):
+    folder = data_dir("sf0.001")
+    landing = spark.read.parquet(f"{folder}/landing_archives.parquet")
+    expected = jobs.archives_to_raw_rows(landing, (2019, 2024)).select(jobs.BRONZE_COLUMNS)
+    got = reports.moving_window_ingest(spark, folder)
+    assert {r[0] for r in got.select("partition_year").distinct().collect()} >= {2019, 2024}
+    assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+
+
 def test_cleaning_job_on_empty_input_writes_nothing(spark, tmp_root):
     bronze = spark.read.parquet(f"{data_dir('sf0.001')}/bronze_hourly.parquet").where("false")
     audit = jobs.bronze_to_silver_job(bronze, f"{tmp_root}/silver")

@@ -11,7 +11,7 @@ from meteolake.operators.clean import bronze_to_silver
 from meteolake.operators.rollup import daily_rollup
 from meteolake.plans import jobs, streams
 from meteolake.streaming.ingest import start_archive_ingest, start_stream_cleaning
-from meteolake.streaming.rollup import LATE_SCHEMA, start_late_reading_report, start_stream_rollup
+from meteolake.streaming.rollup import LATE_SCHEMA, start_late_reading_report, start_stream_rollup, stored_months
 from tests.compare import same_rows
 from tests.conftest import data_dir
 from tests.test_ingest import sample_landing
@@ -115,3 +115,15 @@ def test_table_streams_equal_batch_jobs(spark):
     got = [tuple(r) for r in streams.stream_bronze_to_silver(spark, folder).collect()]
     bronze = spark.read.parquet(f"{folder}/bronze_hourly.parquet")
     assert same_rows(got, [tuple(r) for r in bronze_to_silver(bronze).collect()])[0]
+
+
+def test_merge_reads_only_months_with_changed_days(spark, tmp_root):
+    path = f"{tmp_root}/gold"
+    jobs.silver_to_gold_job(spark.read.parquet(data_dir("sf0.01") + "/silver_hourly.parquet"), path)
+    mart = jobs.read_gold(spark, path)
+    month = mart.select("ano", "mes").first()
+    changed = mart.where((F.col("ano") == month["ano"]) & (F.col("mes") == month["mes"]))
+    read = stored_months(spark, path, changed)
+    assert 0 < read.count() == changed.count() < mart.count()
+    filters = read._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
+    assert "ano" in filters and "mes" in filters
