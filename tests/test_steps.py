@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from meteolake import profile as P
 from meteolake.plans import jobs, reports, steps
 from tests.conftest import data_dir
+from tests.test_ingest import sample_landing
 
 STEP_FUNCTIONS = [f for n, f in inspect.getmembers(steps, inspect.isfunction)
                   if f.__module__ == steps.__name__ and not n.startswith("_")]
@@ -21,6 +22,22 @@ def test_step_runs(spark, fn):
     assert df.count() >= 0 and df.columns
 
 
+def test_archive_steps_on_made_up_archives(spark, tmp_root):
+    sample_landing(spark).write.parquet(f"{tmp_root}/landing_archives.parquet")
+    members = {r["member_name"]: r["selected"] for r in steps.filter_members(spark, tmp_root).collect()}
+    assert len(members) == 8 and {m for m, chosen in members.items() if not chosen} == {
+        "OBS_NE_PE_X9_OUTRA_2023.CSV", "obs_ne_pb_X9_copia_2023.csv", "LEIA-ME.txt"}
+    assert {tuple(r) for r in steps.skip_bad_files(spark, tmp_root).collect()} == {
+        ("landing/a/2022.zip", None, "unreadable archive"),
+        ("landing/a/2023.zip", "OBS_NE_PB_X9_DANIFICADO_2023.CSV", "no data rows")}
+    assert [(r["n_fields"], r["header_fields"]) for r in steps.skip_bad_lines(spark, tmp_root).collect()] == [(22, 20)]
+    unnamed = steps.drop_unnamed_columns(spark, tmp_root).select("header_fields", "unnamed_fields").collect()
+    assert sorted(tuple(r) for r in unnamed) == [(4, 1), (7, 1), (20, 1), (20, 1)]
+    columns = {r["header"]: (r["column_name"], r["files"], r["kept"]) for r in steps.select_known_columns(spark, tmp_root).collect()}
+    assert columns["Data"] == ("data", 4, True) and columns["Nivel"] == (None, 1, False)
+    assert {h for h, (_, _, kept) in columns.items() if kept} == set(P.SOURCE_HEADERS)
+
+
 def test_steps_agree_with_the_cleaning_audit(spark, tmp_root):
     folder = data_dir("sf0.01")
     bronze = spark.read.parquet(f"{folder}/bronze_hourly.parquet")
