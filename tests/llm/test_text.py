@@ -198,22 +198,47 @@ def test_repeated_lines_equal_all_pairs(spark):
     texts = [None, "", "short\nshort", "\n"]
     for _ in range(30):
         texts.append("\n".join(rng.choice(["short", edited(rng, rng.choice(base), rng.randint(0, 4))]) for _ in range(rng.randint(1, 5))))
-    lines = [(d, i, line) for d, t in enumerate(texts) for i, line in enumerate((t or "").split("\n")) if len(line) >= 32]
-    pairs = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if edit_distance(lines[a][2], lines[b][2]) <= 2]
-    root = classes(pairs, range(len(lines)))
-    expected = {(*lines[i][:2], *lines[r][:2]) for i, r in root.items() if r != i}
     docs = documents(spark, texts)
-    marked = line_dedup.mark_lines(docs)
-    assert expected and {tuple(r) for r in marked.collect()} == expected
-    gone = {e[:2] for e in expected}
-    want = {d: t and "\n".join(line for i, line in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)}
-    assert {r.doc_id: r.text for r in line_dedup.remove_lines(docs, marked).collect()} == want
+    for least in (1, 32):
+        lines = [(d, i, line) for d, t in enumerate(texts) for i, line in enumerate((t or "").split("\n")) if len(line) >= least and line.strip()]
+        near = lambda x, y: x == y or edit_distance(x, y) <= line_dedup.allowed_edits(min(len(x), len(y)))
+        pairs = [(a, b) for a, b in itertools.combinations(range(len(lines)), 2) if near(lines[a][2], lines[b][2])]
+        root = classes(pairs, range(len(lines)))
+        expected = {(*lines[i][:2], *lines[r][:2]) for i, r in root.items() if r != i}
+        marked = line_dedup.mark_lines(docs, least)
+        assert expected and {tuple(r) for r in marked.collect()} == expected
+        gone = {e[:2] for e in expected}
+        want = {d: t and "\n".join(line for i, line in enumerate(t.split("\n")) if (d, i) not in gone) for d, t in enumerate(texts)}
+        assert {r.doc_id: r.text for r in line_dedup.remove_lines(docs, marked).collect()} == want
     left = {r.doc_id: r.text for r in line_dedup.without_repeated_lines(docs).collect()}
     own = lambda t, whole: t.strip() and (2 * len(t) >= len(whole) or any(len(line) >= 32 for line in t.split("\n")))
     assert left == {d: t for d, t in want.items() if t == texts[d] or own(t, texts[d])}
     assert line_dedup.without_repeated_lines(docs.limit(0)).columns == docs.columns
 
 
+def test_lines_repeat_with_a_word_replaced_or_edits_all_over(spark):
+    rng = random.Random(4)
+    texts, expected = [], set()
+    for n in (8, 14, 20, 40, 90, 300):
+        for spread in (False, True):
+            words = random_words(rng, n)
+            line = " ".join(words)
+            if spread:
+                copy = list(line)
+                for i in range(10, len(line) - len(line) % 20, 20):
+                    copy[i] = "#"
+                copy = "".join(copy)
+            else:
+                i = next(i for i, w in enumerate(words) if len(w) <= max(2, len(line) // 20))
+                copy = " ".join([*words[:i], "#" * len(words[i]), *words[i + 1:]])
+            expected.add((len(texts) + 1, 0, len(texts), 0))
+            texts += [line, copy]
+    rule = "+---" * 50
+    expected.add((len(texts) + 1, 0, len(texts), 0))
+    texts += [rule, rule[:90] + "=" + rule[91:]]
+    assert {tuple(r) for r in line_dedup.mark_lines(documents(spark, texts)).collect()} == expected
+
+
 def test_copies_leave_no_headings_behind(spark):
     body = "\n".join(f"sentence number {i} of a text that several pages carry" for i in "abcd")
     verse = "\n".join(["a line of verse"] * 9)
