@@ -239,6 +239,12 @@ def test_lines_repeat_with_a_word_replaced_or_edits_all_over(spark):
     assert {tuple(r) for r in line_dedup.mark_lines(documents(spark, texts)).collect()} == expected
 
 
+def test_short_lines_repeat_and_blank_ones_do_not(spark):
+    docs = documents(spark, ["All rights reserved.\n \n\nfirst", "second\n \n\nAll rights reserved."])
+    assert [tuple(r) for r in line_dedup.mark_lines(docs).collect()] == [(1, 3, 0, 0)]
+    assert {r.doc_id for r in line_dedup.without_repeated_lines(docs).where("text like '%reserved.'  or text like 'All%'").collect()} == {0, 1}
+
+
 def test_copies_leave_no_headings_behind(spark):
     body = "\n".join(f"sentence number {i} of a text that several pages carry" for i in "abcd")
     verse = "\n".join(["a line of verse"] * 9)
