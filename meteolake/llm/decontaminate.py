@@ -3,7 +3,8 @@
 A passage copied with few edits keeps many of its character q-grams, and on nearly
 one diagonal. Documents are read once: q-grams of the benchmark are counted in
 overlapping bands of diagonals, and regions with as many as the edit budget
-leaves are aligned with the passage.
+leaves are aligned with the passage. Long passages are looked for in overlapping
+parts as well, so a shortened copy is found too.
 """
 
 from __future__ import annotations
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 from meteolake.llm.textbytes import LOWER, SPACE, closed, text_slices
 
-Q = 12
-EDIT_SHARE = 0.05  # edits allowed for each character of a passage
-ITEMS = 20_000  # passages that one pass over the documents looks for
+Q = 8
+EDIT_SHARE = 0.1  # edits allowed for each character of a passage
+PART = 120  # bytes of a longer passage that count as the passage
+ITEMS = 7_000  # passages that one pass over the documents looks for
 _FILTER_BITS = 22
 
 _PLAIN = np.where(SPACE, 32, LOWER).astype(np.uint8)
@@ -38,9 +40,16 @@ def _qgrams(plain: np.ndarray) -> np.ndarray:
     return h * np.uint64(0xD6E8FEB86659FD93)
 
 
+def _parts(plain: np.ndarray) -> list[np.ndarray]:
+    """Overlapping parts of a long passage, the last one at its end, and the passage itself."""
+    if len(plain) <= PART:
+        return [plain]
+    return [*(plain[a:a + PART] for a in [*range(0, len(plain) - PART, PART // 2), len(plain) - PART]), plain]
+
+
 @dataclass
 class Passages:
-    """The q-grams of some passages in order, with the passage and place of each."""
+    """The q-grams of some passages and their parts in order, with the part and place of each."""
 
     ids: list[int]
     texts: list[np.ndarray]
@@ -53,9 +62,9 @@ class Passages:
 
     @classmethod
     def of(cls, rows: list[tuple[int, str]], edit_share: float) -> Passages:
-        kept = [(i, p) for i, text in rows if len(p := _PLAIN[np.frombuffer(" ".join((text or "").lower().split()).encode(), np.uint8)]) >= Q]
+        kept = [(i, p) for i, text in rows for p in _parts(_PLAIN[np.frombuffer(" ".join((text or "").lower().split()).encode(), np.uint8)]) if len(p) >= Q]
         size = np.array([len(p) for _, p in kept], dtype=np.int64)
-        edits = np.minimum((size * edit_share).astype(np.int64), np.maximum(0, size // Q - 2))
+        edits = np.minimum((size * edit_share).astype(np.int64), (size - Q) // Q)
         grams = [_qgrams(p) for _, p in kept]
         every = np.concatenate(grams) if grams else np.empty(0, np.uint64)
         order = np.argsort(every, kind="stable")
@@ -81,7 +90,7 @@ def fits(passage: np.ndarray, region: np.ndarray, edits: int) -> bool:
 
 
 def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
-    """(text, passage, place): each passage once for each text that holds it."""
+    """(text, id of the passage, place): each passage once for each text that holds it or a part of it."""
     plain = _PLAIN[data]
     grams = _qgrams(plain)
     hits = np.flatnonzero(passages.filter[grams >> np.uint64(64 - _FILTER_BITS)])
@@ -103,22 +112,22 @@ def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) ->
     out: dict[tuple[int, int], int] = {}
     for r in np.flatnonzero(counts >= passages.least[item]).tolist():
         t, i, b = int(text[r]), int(item[r]), int(band[r])
-        if (t, i) in out:
+        if (t, passages.ids[i]) in out:
             continue
         edits = int(passages.edits[i])
         begin = max(int(offsets[t]), (b - 1) * (edits + 1) - edits)
         end = min(int(offsets[t + 1]), (b + 1) * (edits + 1) + len(passages.texts[i]) + edits)
         if fits(passages.texts[i], plain[begin:end], edits):
-            out[t, i] = max(0, begin - int(offsets[t]))
+            out[t, passages.ids[i]] = max(0, begin - int(offsets[t]))
     return [(t, i, place) for (t, i), place in out.items()]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, text: str = "text") -> DataFrame:
     """(doc_id, item_id, place): benchmark passages in documents, a row for each pair.
 
-    A passage counts as held if the document has it with at most edit_share edits for
-    each of its bytes, whatever the case and kind of white space; place is about
-    where it begins, in bytes. Passages shorter than 12 bytes, and null texts,
+    A passage counts as held if the document has it, or a part of PART bytes, with at
+    most edit_share edits for each byte, whatever the case and kind of white space;
+    place is about where that begins, in bytes. Passages shorter than 8 bytes, and null texts,
     match nothing. The benchmark is searched in blocks of bounded size, so it may
     be of any length.
     """
@@ -136,7 +145,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
                         text, item, place = zip(*found, strict=True)
                         yield pa.RecordBatch.from_arrays([
                             batch.column(0).slice(first, last - first).take(pa.array(text)),
-                            pa.array([shared.value.ids[i] for i in item], pa.int64()), pa.array(place, pa.int64())], ["doc_id", "item_id", "place"])
+                            pa.array(item, pa.int64()), pa.array(place, pa.int64())], ["doc_id", "item_id", "place"])
 
         own = docs.select(F.col("doc_id").cast("long"), F.lower(closed(text))).mapInArrow(search, "doc_id long, item_id long, place long")
         result = own if result is None else result.unionByName(own)

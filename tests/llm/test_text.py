@@ -270,6 +270,19 @@ def test_leaks_are_found_with_changes_and_nothing_else(spark):
     assert decontaminate.without_leaks(docs, benchmark.limit(0)).count() == len(texts)
 
 
+def test_leaks_are_found_with_many_edits_and_without_the_last_sentence(spark):
+    rng = random.Random(3)
+    short = " ".join(random_words(rng, 40))[:150].strip()
+    long = " ".join(random_words(rng, 80))
+    copy = list(short)
+    for i in range(6, 6 + 12 * 11, 11):
+        copy[i] = "#"
+    filler = lambda: " ".join(random_words(rng, 60))
+    texts = [f"{filler()} {part} {filler()}" for part in ("".join(copy), long[:-90], long[90:], "")]
+    benchmark = spark.createDataFrame([(7, short), (8, long)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()) == [(0, 7), (1, 8), (2, 8)]
+
+
 def test_leaks_equal_a_search_for_the_text(spark):
     folder = data_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
