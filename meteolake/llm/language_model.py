@@ -1,6 +1,6 @@
-"""Perplexity under an interpolated modified Kneser-Ney word-pair model of the corpus.
+"""Perplexity under an interpolated modified Kneser-Ney n-gram model of the corpus.
 
-Spark counts words and pairs of words. Each shard of the counts is merged by one
+Spark counts words, then runs of two words, of three and so on. Each shard of the counts is merged by one
 task and written to the session's shared folder as sorted arrays; workers map
 these files into memory, so they read only the pages they look up and hold no
 copy. Nothing of the model but a few totals passes through the driver.
@@ -24,6 +24,7 @@ U64 = np.uint64
 END = mix(np.array([1], U64))[0]  # stands for the end of a text
 SHARD_BYTES = 8 << 20  # of training text for each shard of the counts
 KEPT_KEYS = 3_000_000  # a task sums up so many keys before it passes them on
+ORDER = 3  # words of the longest runs that count
 PAYLOAD = "shard int, keys binary, counts binary"
 
 
@@ -91,15 +92,20 @@ def discounts(n: np.ndarray) -> np.ndarray:
 
 
 @dataclass
-class PairModel:
-    """Where the model's files are, with the few totals that scoring needs."""
+class NgramModel:
+    """Where the model's files are, with the few totals that scoring needs.
+
+    The runs of each size are numbered in the order of their keys. A key is the number
+    of the run without its last word, and that word's number.
+    """
 
     folder: str
     shards: int
+    order: int = ORDER
     first_id: list[int] = field(default_factory=lambda: [0])  # of each shard of the vocabulary, and the number of words
     tokens: int = 0
-    pair_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
-    word_discounts: np.ndarray = field(default_factory=lambda: np.zeros(4))
+    first_run: dict[int, list[int]] = field(default_factory=dict)  # the same for the runs of each size
+    discounts: dict[int, np.ndarray] = field(default_factory=dict)  # by size
     pairs: int = 0  # distinct pairs
     spare: float = 1.0  # share of the word distribution that is spread evenly over all words
 
@@ -125,59 +131,85 @@ class PairModel:
     def hash_bounds(self) -> np.ndarray:
         return np.array([(i << 64) // self.shards for i in range(self.shards)], dtype=U64)
 
-    def id_bounds(self) -> np.ndarray:
-        """First word number of each shard of pairs; the number `words` stands for the beginning of a text."""
-        return np.array([i * (self.words + 1) // self.shards for i in range(self.shards)] + [self.words + 1], dtype=np.int64)
-
-    def pair_keys(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    def bounds(self, size: int) -> np.ndarray:
+        """First number of each shard among runs of a size; the number after the last run stands for the beginning of a text."""
+        n = (self.words if size == 1 else self.first_run[size][-1]) + 1
+        return np.array([i * n // self.shards for i in range(self.shards)] + [n], dtype=np.int64)
+
+    def key_bounds(self, size: int) -> np.ndarray:
+        return self.bounds(size - 1)[:-1].astype(U64) * U64(self.words + 2)
+
+    def keys(self, before: np.ndarray, ids: np.ndarray, at: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Keys of the runs of a size that end in each word, and which have a known beginning; before numbers the runs one word shorter."""
+        start = np.empty_like(before)
+        start[1:] = before[:-1]
+        start[at[:-1]] = self.bounds(size - 1)[-1] - 1
+        known = start >= 0
+        return np.where(known, start, 0).astype(U64) * U64(self.words + 2) + ids.astype(U64), known
+
+    def run_ids(self, keys: np.ndarray, known: np.ndarray, size: int) -> np.ndarray:
+        """Number of each run, -1 for those not in the training texts."""
+        values, inverse = np.unique(keys, return_inverse=True)
+        out = np.full(len(values), -1, np.int64)
+        cuts = [*np.searchsorted(values, self.key_bounds(size)).tolist(), len(values)]
+        for shard, first in enumerate(self.first_run[size][:-1]):
+            wanted = values[cuts[shard]:cuts[shard + 1]]
+            if len(wanted) and self.first_run[size][shard + 1] > first:
+                stored = mapped_array(self.folder, f"run-{size}-{shard}", U64)
+                index = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
+                out[cuts[shard]:cuts[shard + 1]] = np.where(stored[index] == wanted, first + index, -1)
+        return np.where(known, out[inverse], -1)
+
+    def run_keys(self, data: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarray:
+        """For each word of training texts the key of the run that ends in it."""
         hashes, at = _words(data, offsets)
-        return self._pairs(self.word_ids(hashes)[0], at)
-
-    def _pairs(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        before = np.empty_like(ids)
-        before[1:] = ids[:-1]
-        before[at[:-1]] = self.words
-        return (before.astype(U64) << U64(32)) | ids.astype(U64)
-
-    def log10(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """log10 probability of each word after the word before it."""
-        keys, inverse = np.unique(self._pairs(ids, at), return_inverse=True)
-        before, word = (keys >> U64(32)).astype(np.int64), (keys & U64(0xFFFFFFFF)).astype(np.int64)
-        bounds = self.id_bounds()
-        chance = np.full(len(keys), self.spare / (self.words + 1))
-        order = np.argsort(word, kind="stable")
-        cuts = np.searchsorted(word[order], bounds).tolist()
-        for shard in range(self.shards):
-            if cuts[shard + 1] > cuts[shard]:
-                own = order[cuts[shard]:cuts[shard + 1]]
-                n = mapped_array(self.folder, f"before-{shard}", np.uint32)[word[own] - bounds[shard]].astype(np.float64)
-                chance[own] += np.maximum(n - self.word_discounts[np.minimum(n, 3).astype(int)], 0) / max(1, self.pairs)
-        cuts = np.searchsorted(before, bounds).tolist()
+        ids = own = self.word_ids(hashes)[0]
+        for shorter in range(2, size):
+            own = self.run_ids(*self.keys(own, ids, at, shorter), shorter)
+        return self.keys(own, ids, at, size)[0]
+
+    def looked_up(self, name: str, numbers: np.ndarray, bounds: np.ndarray, dtype: type, width: int = 1) -> np.ndarray:
+        """Rows of an array that is stored in shards; zeros for negative numbers."""
+        values, inverse = np.unique(numbers, return_inverse=True)
+        out = np.zeros((len(values), width))
+        cuts = np.searchsorted(values, bounds).tolist()
         for shard in range(self.shards):
             a, b = cuts[shard], cuts[shard + 1]
-            if b > a:
-                context = mapped_array(self.folder, f"context-{shard}", np.float32).reshape(-1, 4)[before[a:b] - bounds[shard]]
-                total = np.maximum(context[:, 0].astype(np.float64), 1)
-                rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.pair_discounts[1:] / total, 1.0)
-                known, seen = mapped_array(self.folder, f"pair-{shard}", U64), np.zeros(b - a)
-                if len(known):
-                    index = np.minimum(np.searchsorted(known, keys[a:b]), len(known) - 1)
-                    found = np.flatnonzero(known[index] == keys[a:b])
-                    seen[found] = mapped_array(self.folder, f"pair-count-{shard}", np.uint32)[index[found]]
-                chance[a:b] = rest * chance[a:b] + np.maximum(seen - self.pair_discounts[np.minimum(seen, 3).astype(int)], 0) / total
-        return np.log10(chance)[inverse]
+            if b > a and has_array(self.folder, f"{name}-{shard}"):
+                out[a:b] = mapped_array(self.folder, f"{name}-{shard}", dtype).reshape(-1, width)[values[a:b] - bounds[shard]]
+        return out[inverse]
+
+    def log10(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """log10 probability of each word after the words before it."""
+        n = self.looked_up("count-1", np.where(ids < self.words, ids, -1), self.bounds(1), np.uint32)[:, 0]
+        chance = self.spare / (self.words + 1) + np.maximum(n - self.discounts[1][np.minimum(n, 3).astype(int)], 0) / max(1, self.pairs)
+        own = ids
+        for size in range(2, self.order + 1):
+            own = np.where(own <= self.words, own, -1) if size == 2 else own
+            keys, known = self.keys(own, ids, at, size)
+            start = np.where(known, (keys // U64(self.words + 2)).astype(np.int64), -1)
+            context = self.looked_up(f"context-{size}", start, self.bounds(size - 1), np.float32, 4)
+            own = self.run_ids(keys, known, size)
+            seen = self.looked_up(f"count-{size}", own, np.array(self.first_run[size]), np.uint32)[:, 0]
+            total = np.maximum(context[:, 0], 1)
+            rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.discounts[size][1:] / total, 1.0)
+            chance = rest * chance + np.maximum(seen - self.discounts[size][np.minimum(seen, 3).astype(int)], 0) / total
+        return np.log10(chance)
 
 
 def _times(counts: np.ndarray) -> list[int]:
     return [int((counts == k).sum()) for k in (1, 2, 3, 4)]
 
 
-def fit_pair_model(docs: DataFrame, text: str = "text") -> PairModel:
-    """Count the words and word pairs of all documents; texts may be null or empty."""
+def fit_model(docs: DataFrame, order: int = ORDER, text: str = "text") -> NgramModel:
+    """Count the words and runs of up to `order` words (two at least) of all documents; texts may be null or empty.
+
+    The longest runs count as often as they occur, shorter ones by the different words before them.
+    """
     spark = docs.sparkSession
     texts = docs.select(closed(text).alias("text"))
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
-    model = PairModel(run_folder(spark, "pair-model"), max(4, -(-size // SHARD_BYTES)))
+    model = NgramModel(run_folder(spark, "ngram-model"), max(4, -(-size // SHARD_BYTES)), order)
     folder = model.folder
 
     def save_words(table: pa.Table) -> pa.Table:
@@ -192,49 +224,75 @@ def fit_pair_model(docs: DataFrame, text: str = "text") -> PairModel:
     words = dict.fromkeys(range(model.shards), 0) | {r["shard"]: r["words"] for r in sizes}
     model.first_id = np.concatenate([[0], np.cumsum([words[i] for i in range(model.shards)])]).tolist()
     model.tokens = sum(r["tokens"] for r in sizes)
-    bounds = model.id_bounds()
+    if not model.tokens:
+        return model
+    for size in range(2, order + 1):
+        _count_runs(texts, model, size)
+    return model
 
-    def save_pairs(table: pa.Table) -> pa.Table:
-        """Stores the pairs whose first word falls to the shard; returns how many pairs end in each word."""
-        shard = table["shard"][0].as_py()
-        keys, counts = _merged(table, U64)
-        save_array(folder, f"pair-{shard}", keys)
-        save_array(folder, f"pair-count-{shard}", counts.astype(np.uint32))
-        save_array(folder, f"pair-times-{shard}", np.array(_times(counts), np.int64))
-        before = (keys >> U64(32)).astype(np.int64) - bounds[shard]
-        n = int(bounds[shard + 1] - bounds[shard])
+
+def _count_runs(texts: DataFrame, model: NgramModel, size: int) -> None:
+    """Store the runs of a size, and by how many of them each run one word shorter is preceded."""
+    folder, base, top = model.folder, U64(model.words + 2), size == model.order
+    starts = model.bounds(size - 1)
+
+    def save_counts(shard: int, of: int, keys: np.ndarray, counts: np.ndarray) -> None:
+        first = model.bounds(of - 1)
+        before, n = (keys // base).astype(np.int64) - first[shard], int(first[shard + 1] - first[shard])
         context = np.column_stack([np.bincount(before, w, n) for w in (counts, counts == 1, counts == 2, counts > 2)])
-        save_array(folder, f"context-{shard}", context.astype(np.float32))
-        out = _payloads(*(x.astype(U64) for x in np.unique(keys & U64(0xFFFFFFFF), return_counts=True)), bounds[:-1].astype(U64))
-        return pa.Table.from_batches([out])
+        save_array(folder, f"count-{of}-{shard}", counts.astype(np.uint32))
+        save_array(folder, f"context-{of}-{shard}", context.astype(np.float32))
 
-    def save_words_before(table: pa.Table) -> pa.Table:
+    def save_runs(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
         keys, counts = _merged(table, U64)
-        every = np.zeros(int(bounds[shard + 1] - bounds[shard]), np.uint32)
-        every[keys.astype(np.int64) - bounds[shard]] = counts
-        save_array(folder, f"before-{shard}", every)
-        return pa.table({"times": pa.array([_times(counts) + [int((counts > 2).sum()), int(counts.sum())]], pa.list_(pa.int64()))})
-
-    pairs = _counted(texts, model.pair_keys, bounds[:-1].astype(U64) << U64(32)).groupBy("shard").applyInArrow(save_pairs, PAYLOAD)
-    times = pairs.groupBy("shard").applyInArrow(save_words_before, "times array<long>").collect()  # a row for each shard
-    if not model.tokens:
-        return model
-    *_, more, model.pairs = total = np.sum([r["times"] for r in times], axis=0)
-    present = [s for s in range(model.shards) if has_array(folder, f"pair-times-{s}")]
-    model.pair_discounts = discounts(np.sum([mapped_array(folder, f"pair-times-{s}", np.int64) for s in present], axis=0))
-    model.word_discounts = discounts(total[:4])
-    model.spare = float(model.word_discounts[1:] @ [total[0], total[1], more]) / model.pairs
-    for s in set(range(model.shards)) - set(present):
-        save_array(folder, f"pair-{s}", np.empty(0, U64))
-        save_array(folder, f"context-{s}", np.zeros(4 * int(bounds[s + 1] - bounds[s]), np.float32))
-    for s in range(model.shards):
-        if not has_array(folder, f"before-{s}"):
-            save_array(folder, f"before-{s}", np.zeros(int(bounds[s + 1] - bounds[s]), np.uint32))
-    return model
+        save_array(folder, f"run-{size}-{shard}", keys)
+        if top:
+            save_counts(shard, size, keys, counts)
+        return pa.table({"shard": pa.array([shard], pa.int32()), "runs": [len(keys)], "times": pa.array([_times(counts)], pa.list_(pa.int64()))})
 
+    def save_rests(table: pa.Table) -> pa.Table:
+        """Stores for each run the number of the run without its first word; returns how often each comes up."""
+        shard = table["shard"][0].as_py()
+        keys = mapped_array(folder, f"run-{size}-{shard}", U64)
+        rest = (keys % base).astype(np.int64)
+        if size > 2:
+            start = (keys // base).astype(np.int64)
+            middle = model.looked_up(f"rest-{size - 1}", start, np.array(model.first_run[size - 1]), np.int64)[:, 0].astype(np.int64)
+            middle[start == starts[-1] - 1] = model.bounds(size - 2)[-1] - 1
+            rest = model.run_ids(middle.astype(U64) * base + rest.astype(U64), np.ones(len(rest), bool), size - 1)
+        if not top:
+            save_array(folder, f"rest-{size}-{shard}", rest)
+        own = starts if size == 2 else np.array(model.first_run[size - 1])
+        return pa.Table.from_batches([_payloads(*(x.astype(U64) for x in np.unique(rest, return_counts=True)), own[:-1].astype(U64))])
+
+    def save_before(table: pa.Table) -> pa.Table:
+        shard = table["shard"][0].as_py()
+        numbers, counts = _merged(table, U64)
+        if size == 2:
+            every = np.zeros(int(starts[shard + 1] - starts[shard]), np.uint32)
+            every[numbers.astype(np.int64) - starts[shard]] = counts
+            save_array(folder, f"count-1-{shard}", every)
+        else:  # every run has one before it, be it the beginning of a text
+            save_counts(shard, size - 1, mapped_array(folder, f"run-{size - 1}-{shard}", U64), counts)
+        return pa.table({"times": pa.array([_times(counts) + [int((counts > 2).sum()), int(counts.sum())]], pa.list_(pa.int64()))})
 
-def score_texts(docs: DataFrame, model: PairModel, text: str = "text") -> DataFrame:
+    rows = _counted(texts, lambda data, offsets: model.run_keys(data, offsets, size), model.key_bounds(size)).groupBy("shard").applyInArrow(
+        save_runs, "shard int, runs long, times array<long>").collect()  # a row for each shard
+    found = {r["shard"]: r["runs"] for r in rows}
+    model.first_run[size] = np.concatenate([[0], np.cumsum([found.get(i, 0) for i in range(model.shards)])]).tolist()
+    if top:
+        model.discounts[size] = discounts(np.sum([r["times"] for r in rows], axis=0))
+    shards = texts.sparkSession.createDataFrame([(i,) for i in sorted(found)], "shard int")
+    times = shards.groupBy("shard").applyInArrow(save_rests, PAYLOAD).groupBy("shard").applyInArrow(save_before, "times array<long>").collect()
+    *_, more, total = sums = np.sum([r["times"] for r in times], axis=0)
+    model.discounts[size - 1] = discounts(sums[:4])
+    if size == 2:
+        model.pairs = int(total)
+        model.spare = float(model.discounts[1][1:] @ [sums[0], sums[1], more]) / model.pairs
+
+
+def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataFrame:
     """The documents, without their text, with their log10 probability and what it rests on.
 
     Adds n_tokens (words and the end), n_known (those seen in training),
@@ -266,10 +324,10 @@ def score_texts(docs: DataFrame, model: PairModel, text: str = "text") -> DataFr
     return docs.select(closed(text).alias("_text"), *keep).mapInArrow(score, schema)
 
 
-def score_corpus(docs: DataFrame, held_out: Column) -> DataFrame:
+def score_corpus(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:
     """Score all documents by a model of those that are not held out."""
     docs = docs.withColumn("held_out", held_out)
-    return score_texts(docs, fit_pair_model(docs.where("not held_out")))
+    return score_texts(docs, fit_model(docs.where("not held_out"), order))
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
