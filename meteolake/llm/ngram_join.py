@@ -162,9 +162,13 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY, recall: flo
 
 
 def one_of_each(docs: DataFrame) -> DataFrame:
-    """The documents without those that repeat an earlier one closely."""
+    """The documents without those that repeat an earlier one closely.
+
+    Of rows with the same doc_id and text one stays; rows without doc_id all stay.
+    """
     repeats = near_duplicates(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(repeats, "doc_id", "left_anti").select(docs.columns)
+    left = docs.join(repeats, "doc_id", "left_anti").withColumn("_row", F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id()))
+    return left.dropDuplicates(["doc_id", "text", "_row"]).select(docs.columns)
 
 
 def join_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from meteolake.llm import decontaminate, groups, line_dedup, ngram_join, packing, textbytes, token_counts, tokens
@@ -164,6 +165,13 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     assert ngram_join.near_duplicates(documents(spark, texts).limit(0)).count() == 0
 
 
+def test_one_row_stays_of_a_repeated_row(spark):
+    docs = documents(spark, ["one text of some words", "one text of some words", "another text"])
+    unnamed = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long"))
+    rows = ngram_join.one_of_each(docs.union(docs).union(unnamed).union(unnamed)).collect()
+    assert sorted(-1 if r.doc_id is None else r.doc_id for r in rows) == [-1, -1, 0, 2]
+
+
 def edit_distance(a, b):
     row = list(range(len(b) + 1))
     for i, x in enumerate(a, 1):
