@@ -95,15 +95,16 @@ def fit_language_model(docs: DataFrame, learn: Column, text: str = "text", lang:
                        sample_per_language: int = SAMPLE_PER_LANGUAGE) -> LanguageModel | None:
     """A model from a repeatable sample of the labelled documents for which `learn` holds; None without any.
 
+    Copies of a text count once for each language.
     Texts stay on the executors: the driver gets each sampled document's bucket
     shares, at most BUCKETS numbers each.
     """
-    labelled = docs.where(learn & F.col(lang).isNotNull()).select(closed(text).alias("text"), F.col(lang).alias("lang"))
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    labelled = docs.where(learn & F.col(lang).isNotNull()).select(closed(text).alias("text"), F.col(lang).alias("lang")).withColumn("hash", F.xxhash64("text"))
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", "hash").distinct().groupBy("lang").count().collect()}
     if not sizes:
         return None
     share = F.element_at(F.create_map(*[F.lit(x) for k, n in sizes.items() for x in (k, min(1.0, sample_per_language / n))]), F.col("lang"))
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30))
+    sample = labelled.where(F.pmod("hash", F.lit(1 << 30)) < share * (1 << 30)).dropDuplicates(["lang", "hash"]).select("text", "lang")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
