@@ -48,7 +48,7 @@ class FrequentSet:
         found = cls()
         place = F.col("key").bitwiseAND(FILTER_BITS - 1)
         blocks = keys.groupBy(F.shiftright(place, 15).alias("block")).agg(F.bitmap_construct_agg(place.bitwiseAND(_BLOCK_BITS - 1)).alias("bits"))
-        for row in blocks.toLocalIterator():
+        for row in blocks.collect():
             start = row["block"] * _BLOCK_BITS // 8
             found.bits[start:start + _BLOCK_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
         return found
