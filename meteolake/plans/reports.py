@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, models, stations
+from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, models, reconcile, stations
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
-from meteolake.plans import jobs
+from meteolake.plans import jobs, refresh
 from meteolake.session import run_folder, stored
 from meteolake.sources import archives as arc
 from meteolake.sources.layers import read_layer, read_table, write_layer
@@ -393,6 +393,28 @@ def silver_month_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_silver(spark, path)
 
 
+def late_delivery_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily mart after a later delivery was taken into the stored layers."""
+    root = run_folder(spark, "layers")
+    refresh.add_delivery(_bronze(spark, data_dir), root, 0)
+    jobs.bronze_to_silver_job(_bronze(spark, data_dir), f"{root}/silver")
+    jobs.silver_to_gold_job(jobs.read_silver(spark, f"{root}/silver"), f"{root}/gold")
+    refresh.refresh_layers(read_table(spark, data_dir, "bronze_late"), root, 1)
+    return jobs.read_gold(spark, f"{root}/gold")
+
+
+def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a partial rerun after a late delivery has left missing or stale, by partition.
+
+    The raw layer has the late rows, the cleaned layer has them for one month only, and
+    the daily mart was not built again.
+    """
+    gold_path = run_folder(spark, "stale-gold")
+    jobs.silver_to_gold_job(clean.bronze_to_silver(_bronze(spark, data_dir)), gold_path)
+    return reconcile.layer_reconciliation(
+        _with_late_rows(spark, data_dir), silver_month_rebuild(spark, data_dir), jobs.read_gold(spark, gold_path), DELIVERY_ORDER)
+
+
 def station_key_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart by folded station name, so that spelling variants share their days."""
     raw = _with_late_rows(spark, data_dir)

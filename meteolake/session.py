@@ -46,10 +46,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def _file_system(spark: SparkSession, path: str):
+    """The store that holds a path, and the path as that store takes it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a write to the folder has ended well."""
+    store, marker = _file_system(spark, f"{folder}/_SUCCESS")
+    return store.exists(marker)
+
+
 def remove_folder(spark: SparkSession, folder: str) -> None:
-    """Delete a folder that came from `run_folder` once its rows are no longer read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    """Delete a folder that this run has written, once its rows are no longer read."""
+    store, path = _file_system(spark, folder)
+    store.delete(path, True)
 
 
 def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
