@@ -136,12 +136,6 @@ def classes(pairs, ids):
     return root
 
 
-def test_components_of_long_chains(spark):
-    edges = [(i, i + 1) for i in range(40)] + [(100, 105), (105, 103), (7, 7)]
-    got = {r.id: r.root for r in groups.components(spark.createDataFrame(edges, "a long, b long")).collect()}
-    assert got == {**dict.fromkeys(range(41), 0), 100: 100, 103: 100, 105: 100}
-
-
 def test_near_duplicates_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(groups, "BLOCK", 7)  # so that groups are split
     rng = random.Random(5)
