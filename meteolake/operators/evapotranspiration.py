@@ -22,13 +22,17 @@ def _saturation_pressure(celsius: Column) -> Column:
 
 
 def _sky_radiation(latitude: Column, day: Column) -> Column:
-    """Radiation that reaches the top of the atmosphere on a day of the year, in MJ per square metre."""
+    """Radiation that reaches the top of the atmosphere on a day of the year, in MJ per square metre.
+
+    It is null on days when the sun does not rise or does not set.
+    """
     season = 2 * math.pi / 365 * day
     sun = 0.409 * F.sin(season - 1.39)
     place = F.radians(latitude)
     sunset = F.acos(-F.tan(place) * F.tan(sun))
     height = sunset * F.sin(place) * F.sin(sun) + F.cos(place) * F.cos(sun) * F.sin(sunset)
-    return 24 * 60 / math.pi * SOLAR_CONSTANT * (1 + 0.033 * F.cos(season)) * height
+    radiation = 24 * 60 / math.pi * SOLAR_CONSTANT * (1 + 0.033 * F.cos(season)) * height
+    return F.when(~F.isnan(radiation), radiation)
 
 
 def _penman_monteith(t_max: Column, t_min: Column, humidity: Column, radiation: Column, wind: Column,

@@ -23,12 +23,12 @@ def test_a_known_day_and_incomplete_ones(spark):
     july = dt.datetime(2023, 7, 6)
     rows = [*day(july), *day(july, hours=7),  # the same hours again, as from an overlapping file
             *day(july + dt.timedelta(days=1), hours=23), *day(july + dt.timedelta(days=2), radiation=-9999.0),
-            *day(july, file="OBS_NE_PB_B2_X.CSV"), *day(july, file="other.csv")]
+            *day(july, file="OBS_NE_PB_C3_X.CSV"), *day(july, file="OBS_NE_PB_B2_X.CSV"), *day(july, file="other.csv")]
     silver = spark.createDataFrame(rows, "source_file string, timestamp_local timestamp_ntz, " + ", ".join(f"{c} double" for c in COLUMNS))
-    catalog = spark.createDataFrame([("A1", 50.8, 100.0)], "station_code string, latitude double, altitude_m double")
+    catalog = spark.createDataFrame([("A1", 50.8, 100.0), ("C3", 75.0, 100.0)], "station_code string, latitude double, altitude_m double")
     got = {(r.station_code, r.data_local.day): r.et0_mm for r in reference_evapotranspiration(silver, catalog).collect()}
     # The guide gives 3.88 mm with humidity from the day's extremes; from its mean it is 0.09 mm less.
-    assert got == {("A1", 6): pytest.approx(3.79, abs=0.02), ("A1", 8): None}
+    assert got == {("A1", 6): pytest.approx(3.79, abs=0.02), ("A1", 8): None, ("C3", 6): None}  # no sunset at 75 degrees in July
 
 
 @pytest.mark.parametrize("name", ["sf0.01", "odd"])

@@ -62,7 +62,7 @@ def sample_landing(spark):
             newline="\r", code="X2")),
         ("OBS_NE_PE_X9_OUTRA_2023.CSV", b"REGIAO:;NE\r\n"),
         ("obs_ne_pb_X9_copia_2023.csv", b"x"),
-        ("OBS_NE_PB_X9_DANIFICADO_2023.CSV", b"invalid;csv;content\nwith;wrong;format\n"),
+        ("OBS_NE_PB_X9_DANIFICADO_2023.CSV", b"arquivo cortado\r\n;;"),
         ("LEIA-ME.txt", b"notes"),
     ])
     a2024 = make_zip([("OBS_NE_PB_X1_SAO_2024.CSV", station_file(
@@ -160,7 +160,7 @@ def test_lines_names_preamble_and_layouts(spark, landing):
     files = arc.station_files(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS)))
     lines = {(r["source_file"], r["line_no"]): r["line"]
              for r in arc.numbered_lines(files).collect()}
-    assert lines[("OBS_NE_PB_X9_DANIFICADO_2023.CSV", 2)] == "with;wrong;format"
+    assert lines[("OBS_NE_PB_X9_DANIFICADO_2023.CSV", 2)] == ";;"
     assert ("OBS_NE_PB_X9_DANIFICADO_2023.CSV", 3) not in lines
     assert lines[("2023/OBS_NE_PB_X1_SÃO_2023.csv", 11)] == ""
     names = {r["source_file"]: r["municipio"] for r in ingest.file_station_names(files).collect()}

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import inspect
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,6 +40,33 @@ def test_archive_steps_on_made_up_archives(spark, tmp_root):
     assert {h for h, (_, _, kept) in columns.items() if kept} == set(P.SOURCE_HEADERS)
 
 
+def test_metric_steps_on_known_hours(spark, tmp_root):
+    sources = [src for _, src, _, _ in P.DAILY_METRICS.values()]
+    hours = [(dt.datetime(2023, 5, 1, h), "Vila Nova", *[v] * len(sources)) for h, v in ((0, 0.125), (1, 1.0), (2, None), (3, 2.25))]
+    columns = ", ".join(f"{c} double" for c in dict.fromkeys(sources))
+    hours = [h[:2 + len(set(sources))] for h in hours]
+    spark.createDataFrame(hours, f"timestamp_local timestamp_ntz, municipio string, {columns}").write.parquet(f"{tmp_root}/silver_hourly.parquet")
+    amplitude = steps.thermal_amplitude(spark, tmp_root).first()
+    assert (amplitude["municipio"], amplitude["amplitude"], amplitude["amplitude_termica_diaria_c"]) == ("VILA_NOVA", 2.125, Decimal("2.12"))
+    plain = {"max": 2.25, "min": 0.125, "sum": 3.375, "mean": 1.125}
+    places = {1: {0.125: 0.1, 2.25: 2.2, 3.375: 3.4, 1.125: 1.1}, 2: {0.125: 0.12, 2.25: 2.25, 3.375: 3.38, 1.125: 1.12}}
+    rounded, fixed = steps.round_metrics(spark, tmp_root).first(), steps.to_fixed_decimal(spark, tmp_root).first()
+    for name, (fn, _, _, digits) in P.DAILY_METRICS.items():
+        expected = places[digits][plain[fn]]
+        assert (rounded[f"{name}_raw"], rounded[name]) == (plain[fn], expected)
+        assert fixed[name] == Decimal(str(expected)), name
+    available = {r["metric"]: (r["source"], r["present"], r["days_with_value"]) for r in steps.rollup_available_metrics(spark, tmp_root).collect()}
+    assert available == {name: (src, True, 1) for name, (_, src, _, _) in P.DAILY_METRICS.items()}
+
+
+def test_texts_of_measures_and_their_numbers(spark, tmp_root):
+    texts = {"1,5": ("1.5", 1.5), "-,25": ("-.25", -0.25), "+7": ("+7", 7.0), "3.0": ("3.0", 3.0), "---": ("---", None), "": ("", None), "1,2,3": ("1.2.3", None), "1e3": ("1e3", None), "5.": ("5.", None)}
+    rows = [(t, *[None] * (len(P.MEASURES) - 1)) for t in [*texts, "1,5", None]]
+    spark.createDataFrame(rows, ", ".join(f"{m} string" for m in P.MEASURES)).write.parquet(f"{tmp_root}/bronze_hourly.parquet")
+    got = {r["raw"]: (r["column_name"], r["with_point"], r["value"], r["is_number"], r["rows"]) for r in steps.parse_decimal_comma(spark, tmp_root).collect()}
+    assert got == {t: (P.MEASURES[0], point, value, value is not None, 1 + (t == "1,5")) for t, (point, value) in texts.items()}
+
+
 def test_steps_agree_with_the_cleaning_audit(spark, tmp_root):
     folder = data_dir("sf0.01")
     bronze = spark.read.parquet(f"{folder}/bronze_hourly.parquet")
