@@ -24,6 +24,7 @@ EDIT_SHARE = 0.1  # edits allowed for each character of a passage
 PART = 120  # bytes of a longer passage that count as the passage
 ITEMS = 7_000  # passages that one pass over the documents looks for
 _FILTER_BITS = 22
+_ALIGNED_BYTES = 4 << 20
 
 _PLAIN = np.where(SPACE, 32, LOWER).astype(np.uint8)
 
@@ -51,7 +52,7 @@ def _parts(plain: np.ndarray) -> list[np.ndarray]:
 class Passages:
     """The q-grams of some passages and their parts in order, with the part and place of each."""
 
-    ids: list[int]
+    ids: list[int | None]
     texts: list[np.ndarray]
     edits: np.ndarray
     least: np.ndarray  # q-grams that a copy within the edits still shares
@@ -75,23 +76,52 @@ class Passages:
                    np.concatenate([np.arange(len(g)) for g in grams])[order] if grams else np.empty(0, np.int64), found)
 
 
-def fits(passage: np.ndarray, region: np.ndarray, edits: int) -> bool:
-    """Whether so many edits turn the passage into some part of the region."""
-    previous = np.zeros(len(region) + 1, np.int64)
-    across = np.arange(len(region) + 1)
-    for n, char in enumerate(passage.tolist(), 1):
-        current = np.empty_like(previous)
-        current[0] = n
-        np.minimum(previous[:-1] + (region != char), previous[1:] + 1, out=current[1:])
-        previous = np.minimum.accumulate(current - across) + across
-        if previous.min() > edits:
-            return False
-    return True
+def fitting(passages: list[np.ndarray], edits: np.ndarray, data: np.ndarray, diagonal: np.ndarray, width: int,
+            begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """For each passage, whether its number of edits turns it into some part of data[begin:end].
 
-
-def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int, int]]:
+    Only alignments in a band are tried: those that match the passage's first byte with
+    one of the `width` bytes from `diagonal` on, and shift by less than the band from there.
+    All passages are aligned at once, byte by byte.
+    """
+    size = np.array([len(p) for p in passages])
+    letters = np.zeros((len(passages), size.max()), np.uint8)
+    for row, p in zip(letters, passages, strict=True):
+        row[:len(p)] = p
+    place = diagonal[:, None] + np.arange(size.max() + width)
+    inside = (place >= begin[:, None]) & (place < end[:, None])
+    region = np.where(inside, data[np.where(inside, place, 0)], 255)  # no byte of UTF-8
+    across = np.arange(width + 1, dtype=np.int32)
+    costs = np.zeros((len(passages), width + 1), np.int32)
+    costs[:, width] = 1 << 20
+    left, fit = np.arange(len(passages)), np.zeros(len(passages), dtype=bool)
+    for n in range(size.max()):
+        moved = costs[:, :-1] + (region[:, n:n + width] != letters[:, n:n + 1])
+        np.minimum(moved, costs[:, 1:] + 1, out=moved)
+        costs[:, :-1] = np.minimum.accumulate(moved - across[:-1], axis=1) + across[:-1]
+        least = costs.min(axis=1)
+        ended = size[left] == n + 1
+        fit[left[ended & (least <= edits[left])]] = True
+        open_ = ~ended & (least <= edits[left])
+        if 4 * open_.sum() < 3 * len(left) or ended.any():
+            left, costs, region, letters = left[open_], costs[open_], region[open_], letters[open_]
+            if not len(left):
+                break
+    return fit
+
+
+def _single_spaces(plain: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts with one space for each run of them, their offsets, and the former place of each byte."""
+    space = plain == 32
+    kept = np.flatnonzero(~(space[1:] & space[:-1]))
+    kept = np.append(kept, len(plain) - 1) if len(plain) else kept  # the last space of each run stays
+    return plain[kept], np.searchsorted(kept, offsets), kept
+
+
+def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) -> list[tuple[int, int | None, int]]:
     """(text, id of the passage, place): each passage once for each text that holds it or a part of it."""
-    plain = _PLAIN[data]
+    begins = offsets[:-1]
+    plain, offsets, origin = _single_spaces(_PLAIN[data], offsets)
     grams = _qgrams(plain)
     hits = np.flatnonzero(passages.filter[grams >> np.uint64(64 - _FILTER_BITS)])
     low = np.searchsorted(passages.grams, grams[hits], "left")
@@ -99,36 +129,46 @@ def found_passages(passages: Passages, data: np.ndarray, offsets: np.ndarray) ->
     at = np.repeat(hits, times)
     index = np.repeat(low - np.cumsum(times) + times, times) + np.arange(len(at))
     item, diagonal = passages.item[index], at - passages.place[index]
-    text = np.searchsorted(offsets, at, "right") - 1
+    text = np.repeat(np.searchsorted(offsets, hits, "right") - 1, times)
     # Bands are twice as wide as the edits can shift a copy and overlap by half,
     # so some band holds all of it.
     width = passages.edits[item] + 1
     band = np.concatenate([diagonal // width, diagonal // width + 1])
     item, text = (np.concatenate([x, x]) for x in (item, text))
-    span = len(data) + 2 * int(passages.edits.max(initial=0)) + 1024  # more than there are bands
-    regions, counts = np.unique((text * len(passages.ids) + item) * span + band + 512, return_counts=True)
-    pair, band = regions // span, regions % span - 512
+    longest = max((len(p) for p in passages.texts), default=0)
+    span = len(data) + 2 * longest + 4  # more than there are bands
+    regions, counts = np.unique((text * len(passages.ids) + item) * span + band + longest + 1, return_counts=True)
+    pair, band = regions // span, regions % span - longest - 1
     text, item = pair // max(1, len(passages.ids)), pair % max(1, len(passages.ids))
-    out: dict[tuple[int, int], int] = {}
-    for r in np.flatnonzero(counts >= passages.least[item]).tolist():
-        t, i, b = int(text[r]), int(item[r]), int(band[r])
-        if (t, passages.ids[i]) in out:
-            continue
-        edits = int(passages.edits[i])
-        begin = max(int(offsets[t]), (b - 1) * (edits + 1) - edits)
-        end = min(int(offsets[t + 1]), (b + 1) * (edits + 1) + len(passages.texts[i]) + edits)
-        if fits(passages.texts[i], plain[begin:end], edits):
-            out[t, passages.ids[i]] = max(0, begin - int(offsets[t]))
-    return [(t, i, place) for (t, i), place in out.items()]
+    full = counts >= passages.least[item]
+    text, item, band = text[full], item[full], band[full]
+    edits = passages.edits[item]
+    first = (band - 1) * (edits + 1) - edits
+    fit = np.zeros(len(item), dtype=bool)
+    # Passages with about as many edits are aligned together, some MB at a time.
+    order = np.argsort(edits, kind="stable")
+    start = 0
+    while start < len(order):
+        most = int(edits[order[start]]) * 5 // 4 + 4
+        upto = min(int(np.searchsorted(edits[order], most, "right")), start + max(1, _ALIGNED_BYTES // (12 * most + 12 * Q)))
+        chosen = order[start:upto]
+        fit[chosen] = fitting([passages.texts[i] for i in item[chosen]], edits[chosen], plain, first[chosen], 4 * int(edits[chosen].max()) + 2,
+                              offsets[text[chosen]], offsets[text[chosen] + 1])
+        start = upto
+    out: dict[tuple[int, int | None], int] = {}
+    for t, i, place in zip(text[fit].tolist(), item[fit].tolist(), np.maximum(first[fit], offsets[text[fit]]).tolist(), strict=True):
+        out.setdefault((t, passages.ids[i]), int(origin[place] - begins[t]))
+    return [(t, i, max(0, place)) for (t, i), place in out.items()]
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE, text: str = "text") -> DataFrame:
     """(doc_id, item_id, place): benchmark passages in documents, a row for each pair.
 
     A passage counts as held if the document has it, or a part of PART bytes, with at
-    most edit_share edits for each byte, whatever the case and kind of white space;
-    place is about where that begins, in bytes. Passages shorter than 8 bytes, and null texts,
-    match nothing. The benchmark is searched in blocks of bounded size, so it may
+    most edit_share edits for each byte, whatever the case and white space between words;
+    place is about where that begins, in bytes. Of passages under 32 bytes, 8 bytes in a row must be as they were. Passages shorter than 8
+    bytes, and null texts, match nothing. Repeated documents each give their rows; an item
+    without item_id gives rows with null. The benchmark is searched in blocks of bounded size, so it may
     be of any length.
     """
     spark = docs.sparkSession
@@ -136,7 +176,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
     result = None
     for block in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).select("item_id", "text").collect()
-        shared = spark.sparkContext.broadcast(Passages.of(sorted((tuple(r) for r in rows if r["item_id"] is not None), key=str), edit_share))
+        shared = spark.sparkContext.broadcast(Passages.of(sorted(map(tuple, rows), key=str), edit_share))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:

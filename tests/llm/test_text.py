@@ -285,6 +285,38 @@ def test_leaks_are_found_with_many_edits_and_without_the_last_sentence(spark):
     assert sorted((r.doc_id, r.item_id) for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()) == [(0, 7), (1, 8), (2, 8)]
 
 
+def test_indented_items_are_found_whatever_the_white_space(spark):
+    code = "def total(rows):\n    found = 0\n    for row in rows:\n        if row.kind == 'a':\n            found += row.size\n    return found\n"
+    benchmark = spark.createDataFrame([(1, code), (None, "a passage that came without an id of its own")], "item_id long, text string")
+    texts = [f"see:\n\n{code}\nend", code.replace("    ", "\t"), f"{'x ' * 300}{' '.join(code.split())}", code.replace("\n", "\n\n      "), code[:60],
+             "so a passage that came   without an id of its own"]
+    got = {(r.doc_id, r.item_id): r.place for r in decontaminate.leaks(documents(spark, texts), benchmark).collect()}
+    assert set(got) == {(0, 1), (1, 1), (2, 1), (3, 1), (5, None)} and 560 <= got[2, 1] <= 601
+    assert [r.doc_id for r in decontaminate.without_leaks(documents(spark, texts), benchmark).collect()] == [4]
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_banded_alignment_equals_the_full_table(seed):
+    rng = np.random.default_rng(seed)
+    width, found = 9, []
+    passages = [rng.integers(97, 100, rng.integers(5, 30)).astype(np.uint8) for _ in range(200)]
+    edits, data = rng.integers(0, 9, 200), rng.integers(97, 100, 400).astype(np.uint8)
+    diagonal, begin = rng.integers(-5, 380, (2, 200))
+    begin = np.clip(np.minimum(begin, diagonal + 3), 0, None)
+    end = np.minimum(begin + 60, 400)
+    for p, e, d, a, b in zip(passages, edits, diagonal, begin, end, strict=True):
+        costs = {j: 0 for j in range(width)}  # by how far the text has moved on from the passage
+        for n, char in enumerate(p):
+            now = {}
+            for j in range(width):
+                place = d + j + n
+                same = a <= place < b and data[place] == char
+                now[j] = min(costs[j] + (not same), costs.get(j + 1, 999) + 1, now.get(j - 1, 999) + 1)
+            costs = now
+        found.append(min(costs.values()) <= e)
+    assert decontaminate.fitting(passages, edits, data, diagonal, width, begin, end).tolist() == found and len(set(found)) == 2
+
+
 def test_leaks_equal_a_search_for_the_text(spark):
     folder = data_dir("sf0.01")
     docs = spark.read.parquet(f"{folder}/documents.parquet").collect()
