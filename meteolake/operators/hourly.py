@@ -273,9 +273,10 @@ def _heat_index_sql(t: str, h: str) -> str:
 _T, _H, _P = P.AIR_TEMPERATURE, P.HUMIDITY, P.PRECIPITATION
 _WD, _WS = P.WIND_DIRECTION, P.WIND_SPEED
 
-def rain_events(silver: DataFrame, dry_hours: int = 6) -> DataFrame:
-    """Rain events per station: runs of rainy hours with at most dry_hours from one to the next.
+def rainy_hours(silver: DataFrame, dry_hours: int = 6) -> DataFrame:
+    """(station_code, timestamp_local, rain, event_start) of every hour with rain.
 
+    An event is a run of rainy hours with at most dry_hours from one to the next.
     Overlapping files count once: an hour's rain is the largest value any file has for it.
     """
     p = F.col(P.PRECIPITATION)
@@ -286,8 +287,12 @@ def rain_events(silver: DataFrame, dry_hours: int = 6) -> DataFrame:
     before = F.lag("timestamp_local").over(in_time)
     starts = hours.withColumn("_start", F.when(
         before.isNull() | (F.col("timestamp_local") > shift_hours(before, dry_hours)), F.col("timestamp_local")))
-    events = starts.withColumn("event_start", F.last("_start", ignorenulls=True).over(in_time))
-    return events.groupBy("station_code", "event_start").agg(
+    return starts.withColumn("event_start", F.last("_start", ignorenulls=True).over(in_time)).drop("_start")
+
+
+def rain_events(silver: DataFrame, dry_hours: int = 6) -> DataFrame:
+    """Rain events per station, with their length, total and peak."""
+    return rainy_hours(silver, dry_hours).groupBy("station_code", "event_start").agg(
         F.max("timestamp_local").alias("event_end"),
         F.count(F.lit(1)).alias("rainy_hours"),
         F.sum(exact(F.col("rain"))).cast("double").alias("total_mm"),

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, models, reconcile, stations
+from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, longterm, models, reconcile, stations
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs, refresh
@@ -364,6 +364,26 @@ def catalog_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored(stations.catalog_history(_catalog(spark, data_dir), past), "catalog-history")
 
 
+def readings_with_valid_entry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly readings with the station's position, altitude and status at their time."""
+    return stations.readings_with_valid_entry(_silver(spark, data_dir), catalog_history(spark, data_dir))
+
+
+def temperature_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Even periods of each station's temperature record."""
+    return longterm.temperature_break_points(_silver(spark, data_dir))
+
+
+def station_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trends of temperature and rainfall over the years."""
+    return longterm.station_trends(_silver(spark, data_dir))
+
+
+def rainfall_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Design rainfall of each station."""
+    return longterm.rainfall_return_levels(_silver(spark, data_dir))
+
+
 def rain_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate rain events of each station."""
     return hourly.rain_events(_silver(spark, data_dir))
