@@ -9,11 +9,13 @@ on, so phrases of all lengths are counted side by side.
 from __future__ import annotations
 
 import uuid
+import zlib
 from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +55,12 @@ class FrequentSet:
             found.bits[start:start + _BLOCK_BITS // 8] = np.frombuffer(row["bits"], np.uint8)
         return found
 
+    def __getstate__(self) -> bytes:
+        return zlib.compress(self.bits, 1)  # tasks get it packed, mostly zeros
+
+    def __setstate__(self, packed: bytes) -> None:
+        self.bits = np.frombuffer(zlib.decompress(packed), np.uint8)
+
     def holds(self, keys: np.ndarray) -> np.ndarray:
         place = keys & U64(8 * len(self.bits) - 1)
         return (self.bits[place >> U64(3)] >> (place & U64(7)).astype(np.uint8) & 1).astype(bool)
@@ -88,17 +96,16 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
             yield batch.column(0).slice(first, last - first), languages, Words(data, offsets, languages)
 
 
-def _count(shard: DataFrame, active: FrequentSet, done: FrequentSet | None) -> DataFrame:
-    """(key, size, n) of the phrases whose parts `active` holds, but for those whose parts `done` held a cycle ago.
+def _count(shard: DataFrame, sets: Broadcast) -> DataFrame:
+    """(key, size, n) of the phrases that are due, by two sets of frequent phrases: now, and one cycle ago.
 
-    Without `done`, as in the first cycle, single words are counted too, with size 1, and
+    A phrase is due if the first set holds both its parts and the second did not. Without
+    the second, as in the first cycle, single words are counted too, with size 1, and
     the words of each language under the key of the language, with size 0. Each task
     adds up the phrases of some MB of text before the shuffle.
     """
-    shared = shard.sparkSession.sparkContext.broadcast((active, done))
-
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        now, before = shared.value
+        now, before = sets.value
         for _, languages, words in _slices(batches):
             found = []
             if before is None:
@@ -139,9 +146,10 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT, shards: int = SHAR
     for step in count():
         if step >= shards and np.array_equal(sets[step].bits, sets[step - shards].bits):
             break
-        found = _count(texts.where(F.col("shard") == step % shards).select("language", "language_key", "text"),
-                       sets[step], sets[step - shards] if step >= shards else None)
+        shared = spark.sparkContext.broadcast((sets[step], sets[step - shards] if step >= shards else None))
+        found = _count(texts.where(F.col("shard") == step % shards).select("language", "language_key", "text"), shared)
         save(found.withColumn("since", F.lit(step)).repartition(buckets, "key"), step)
+        shared.destroy()
         totals = spark.table(f"{run}_{step}").groupBy("key", "size").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         save(totals.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("since") + shards > step + 1)), step + 1)
         spark.sql(f"DROP TABLE {run}_{step}")
