@@ -97,7 +97,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.nd
 
 
 def _count(shard: DataFrame, sets: Broadcast) -> DataFrame:
-    """(key, size, n) of the phrases that are due, by two sets of frequent phrases: now, and one cycle ago.
+    """(key, 8 n + size) of the phrases that are due, by two sets of frequent phrases: now, and one cycle ago.
 
     A phrase is due if the first set holds both its parts and the second did not. Without
     the second, as in the first cycle, single words are counted too, with size 1, and
@@ -121,9 +121,9 @@ def _count(shard: DataFrame, sets: Broadcast) -> DataFrame:
                     at = at[~(before.holds(parts[at]) & before.holds(parts[at + 1]))]
                 found.append((size, *np.unique(keys[at], return_counts=True)))
             for size, keys, n in found:
-                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(np.full(len(keys), size, np.int8)), pa.array(n)], ["key", "size", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n * 8 + size)], ["key", "packed"])
 
-    return shard.mapInArrow(counted, "key long, size byte, n long")
+    return shard.mapInArrow(counted, "key long, packed long")
 
 
 def count_phrases(texts: DataFrame, least: int = LEAST_COUNT, shards: int = SHARDS) -> DataFrame:
@@ -148,7 +148,7 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT, shards: int = SHAR
             break
         shared = spark.sparkContext.broadcast((sets[step], sets[step - shards] if step >= shards else None))
         found = _count(texts.where(F.col("shard") == step % shards).select("language", "language_key", "text"), shared)
-        save(found.withColumn("since", F.lit(step)).repartition(buckets, "key"), step)
+        save(found.repartition(buckets, "key").select("key", (F.col("packed") % 8).cast("byte").alias("size"), F.shiftright("packed", 3).alias("n"), F.lit(step).alias("since")), step)
         shared.destroy()
         totals = spark.table(f"{run}_{step}").groupBy("key", "size").agg(F.sum("n").alias("n"), F.min("since").alias("since"))
         save(totals.where((F.col("n") >= least) | (F.col("size") == 0) | (F.col("since") + shards > step + 1)), step + 1)
@@ -163,24 +163,28 @@ def count_phrases(texts: DataFrame, least: int = LEAST_COUNT, shards: int = SHAR
     return counts
 
 
-def _spell(texts: DataFrame, counts: DataFrame) -> DataFrame:
-    """The words of the counted phrases: (key, language, language_key, phrase, lefts, rights).
+def _spelled(texts: DataFrame, wanted: DataFrame, one_in: int) -> DataFrame:
+    """The words of the phrases with the wanted keys: (key, language, language_key, phrase, lefts, rights).
 
-    lefts[i] and rights[i] are the keys of the first i + 1 words and of the rest.
+    lefts[i] and rights[i] are the keys of the first i + 1 words and of the rest. A
+    phrase is written out by one in so many of the tasks' slices that hold it, drawn by
+    its key, so that phrases found everywhere are not sent from everywhere.
     """
-    shared = texts.sparkSession.sparkContext.broadcast(FrequentSet.of(counts.where("size > 1")))
+    shared = texts.sparkSession.sparkContext.broadcast(FrequentSet.of(wanted))
 
     def lists(columns: list[np.ndarray]) -> pa.Array:
         values = np.stack(columns, axis=1).view(np.int64)
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, len(columns), dtype=np.int32), values.ravel())
 
-    def spelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, language_keys, words in _slices(batches):
             text_of = np.repeat(np.arange(len(languages)), words.per_text)
+            slice_key = words.plain[:1].sum() + U64(len(words.plain))
             for size in range(2, LONGEST + 1):
                 keys, whole = words.phrases(size)
                 at = np.flatnonzero(whole)
                 at = at[shared.value.holds(keys[at])]
+                at = at[mix(keys[at] ^ slice_key) % U64(one_in) == 0]
                 keys, first = np.unique(keys[at], return_index=True)
                 at = at[first]
                 yield pa.RecordBatch.from_arrays([
@@ -190,7 +194,15 @@ def _spell(texts: DataFrame, counts: DataFrame) -> DataFrame:
                     ["key", "language", "language_key", "phrase", "lefts", "rights"])
 
     return texts.select("language", "language_key", "text").mapInArrow(
-        spelled, "key long, language string, language_key long, phrase string, lefts array<long>, rights array<long>").dropDuplicates(["key"])
+        spell, "key long, language string, language_key long, phrase string, lefts array<long>, rights array<long>").dropDuplicates(["key"])
+
+
+def _spell(texts: DataFrame, counts: DataFrame) -> DataFrame:
+    """All counted phrases with their words and their count a, stored."""
+    wanted = counts.where("size > 1").select("key", F.col("n").alias("a"))
+    most = stored(_spelled(texts, wanted, 8).join(wanted, "key"), "phrase-texts")
+    rest = stored(wanted.join(most, "key", "left_anti"), "phrases-left")
+    return most.unionByName(stored(_spelled(texts, rest, 1).join(rest, "key"), "phrase-texts"))
 
 
 def collocations(docs: DataFrame, least: int = LEAST_COUNT, kept: int = KEPT_PER_LANGUAGE, shards: int = SHARDS,
@@ -215,7 +227,7 @@ def collocations(docs: DataFrame, least: int = LEAST_COUNT, kept: int = KEPT_PER
                 F.pmod(F.monotonically_increasing_id(), F.lit(shards)).cast("int").alias("shard")).write.partitionBy("shard").parquet(folder)
     texts = spark.read.schema("language string, language_key long, text string, shard int").parquet(folder)
     counts = count_phrases(texts, least, shards)
-    phrases = stored(_spell(texts, counts).join(counts.select("key", F.col("n").alias("a")), "key"), "phrase-texts")
+    phrases = _spell(texts, counts)
     remove_folder(spark, folder)
 
     number = counts.select("key", "n")
