@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake import profile as P
-from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, longterm, models, reconcile, stations
+from meteolake.operators import approx, climate, clean, evapotranspiration, hourly, ingest, longterm, models, quality, reconcile, stations
 from meteolake.operators.correlation import station_pair_correlation as _pair_correlation
 from meteolake.operators.rollup import daily_rollup, order_daily as _order_daily
 from meteolake.plans import jobs, refresh
@@ -435,6 +435,18 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         _with_late_rows(spark, data_dir), silver_month_rebuild(spark, data_dir), jobs.read_gold(spark, gold_path), DELIVERY_ORDER)
 
 
+def corrected_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored series of every station, with what later deliveries correct and complete."""
+    return stored(quality.corrected_hourly_readings(_with_late_rows(spark, data_dir), DELIVERY_ORDER), "corrected")
+
+
+def hourly_quality_control(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that fails a check; the readings without them are stored beside the report."""
+    checked = stored(quality.with_failed_checks(clean.bronze_to_silver(_bronze(spark, data_dir))), "checked")
+    write_layer(quality.without_failed_values(checked), run_folder(spark, "controlled"), P.SILVER_PARTITIONS)
+    return checked.select("source_file", "timestamp_local", F.explode("failures").alias("f")).select("source_file", "timestamp_local", "f.*")
+
+
 def station_key_canonical(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily mart by folded station name, so that spelling variants share their days."""
     raw = _with_late_rows(spark, data_dir)
