@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.textbytes import LOWER, closed, text_slices
+from meteolake.llm.textbytes import LOWER, closed, text_slices, unused
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -162,7 +162,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, text: str = "text") -
                 [*keep, "lang_pred", "score", "accepted"])
 
     out = schema.add("lang_pred", "string").add("score", "double").add("accepted", "boolean")
-    return docs.select(closed(text).alias("_text"), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("_letters"), *keep).mapInArrow(predict, out)
+    return docs.select(closed(text).alias(unused(docs, "_text")), F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias(unused(docs, "_letters")), *keep).mapInArrow(predict, out)
 
 
 def detect_languages(spark: SparkSession, data_dir: str) -> DataFrame:

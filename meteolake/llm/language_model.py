@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meteolake.llm.sidefiles import has_array, mapped_array, save_array
-from meteolake.llm.textbytes import LOWER, closed, mix, text_slices, word_hashes
+from meteolake.llm.textbytes import LOWER, closed, mix, text_slices, unused, word_hashes
 from meteolake.session import run_folder
 
 U64 = np.uint64
@@ -321,7 +321,7 @@ def score_texts(docs: DataFrame, model: NgramModel, text: str = "text") -> DataF
                     [*(c.slice(first, last - first) for c in batch.columns[1:]), pa.array(np.diff(at)), pa.array(sums[0]),
                      pa.array(np.full(last - first, model.tokens, np.int64)), pa.array(sums[1]), pa.array(sums[2])], [*keep, *new])
 
-    return docs.select(closed(text).alias("_text"), *keep).mapInArrow(score, schema)
+    return docs.select(closed(text).alias(unused(docs, "_text")), *keep).mapInArrow(score, schema)
 
 
 def score_corpus(docs: DataFrame, held_out: Column, order: int = ORDER) -> DataFrame:

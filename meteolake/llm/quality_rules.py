@@ -12,6 +12,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.textbytes import unused
+
 BUCKETS = 8192
 #: The trusted n-gram counts come from about this many trusted documents at most.
 TRUSTED_SAMPLE = 20_000
@@ -60,12 +62,13 @@ def with_word_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     measures = _let(F.array_remove(F.split(body, _SPACE), ""), lambda w: F.struct(
         F.size(w).cast("long").alias("n_words"), F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
         _repeated_words(w).alias("n_repeat_words")))
+    own = unused(docs, "_measures")
     counted = docs.withColumns({
-        "_measures": measures,
+        own: measures,
         "n_symbols": F.length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long"),
         "n_dup_lines": _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long")})
-    return counted.withColumns({name: F.col("_measures")[name] for name in ("n_words", "word_chars", "n_repeat_words")}).drop(
-        "_measures").withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"))
+    return counted.withColumns({name: F.col(own)[name] for name in ("n_words", "word_chars", "n_repeat_words")}).drop(
+        own).withColumn("base_failed", F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > 50 * n_words"))
 
 
 def _bucket(*parts: Column) -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
-from meteolake.llm.textbytes import closed, hash_spans, text_slices, window_hashes, word_spans
+from meteolake.llm.textbytes import closed, hash_spans, text_slices, unused, window_hashes, word_spans
 
 #: The classifier is fitted on at most about this many trusted and this many unlabelled documents.
 SAMPLE = 20_000
@@ -109,7 +109,7 @@ def with_features(docs: DataFrame, text: str, *keep: str) -> DataFrame:
                 rows = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns[1:]), rows], [*keep, "features"])
 
-    return docs.select(closed(text).alias("_text"), *keep).mapInArrow(compute, schema)
+    return docs.select(closed(text).alias(unused(docs, "_text")), *keep).mapInArrow(compute, schema)
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text: str = "text") -> QualityModel | None:
@@ -122,7 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE, text:
     marked = labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.max("quality").alias("quality"))
     counts = marked.agg(F.count("*").alias("n"), F.sum("quality").alias("good")).first()
     total = docs.count()
-    if not counts["good"]:
+    if not counts["good"] or not total:
         return None
     part = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
     take = lambda df, n: np.array([r[0] for r in with_features(df.where(part < sample / n), text, "doc_id").select("features").collect()])
@@ -151,7 +151,7 @@ def score_quality(docs: DataFrame, model: QualityModel | None, text: str = "text
                 yield pa.RecordBatch.from_arrays([*(c.slice(first, last - first) for c in batch.columns[1:]), pa.array(s), pa.array((s >= accept).astype(np.int32))],
                                                  [*keep, "score", "predicted"])
 
-    return docs.select(closed(text).alias("_text"), *keep).mapInArrow(score, schema)
+    return docs.select(closed(text).alias(unused(docs, "_text")), *keep).mapInArrow(score, schema)
 
 
 def rate_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meteolake.llm.textbytes import unused
 from meteolake.session import work_root
 
 ORDER = 4  # longest string of characters that is looked at, so up to three come before the predicted one
@@ -114,8 +115,9 @@ def filter_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, url: str = "u
     limit = (means["a"] + means["r"]) / 2 if None not in tuple(means) else float("-inf")
     open_urls = ruled.where("verdict is null and host <> ''").select(text.alias("text"))
     scored = model_scores(open_urls, weights)
-    joined = ruled.drop("score").withColumn("_text", F.when(F.col("verdict").isNull(), text)).join(
-        scored.withColumnRenamed("text", "_text"), "_text", "left").drop("_text")
+    own = unused(ruled, "_text")
+    joined = ruled.drop("score").withColumn(own, F.when(F.col("verdict").isNull(), text)).join(
+        scored.toDF(own, "score"), own, "left").drop(own)
     return joined.withColumn("verdict", F.coalesce("verdict", F.when(F.col("score") < limit, "block").otherwise("allow")))
 
 
