@@ -3,7 +3,8 @@
 Spark counts words, then runs of two words, of three and so on. Each shard of the counts is merged by one
 task and written to the session's shared folder as sorted arrays; workers map
 these files into memory, so they read only the pages they look up and hold no
-copy. Nothing of the model but a few totals passes through the driver.
+copy. Nothing of the model but a few totals passes through the driver. Most counts
+are small, so a byte each holds them, and the few large ones stand apart in full.
 """
 
 from __future__ import annotations
@@ -16,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meteolake.llm.sidefiles import has_array, mapped_array, save_array
+from meteolake.llm.sidefiles import mapped_array, save_array
 from meteolake.llm.textbytes import LOWER, closed, mix, text_slices, unused, word_hashes
-from meteolake.session import run_folder
+from meteolake.session import remove_folder, run_folder
 
 U64 = np.uint64
 END = mix(np.array([1], U64))[0]  # stands for the end of a text
@@ -26,6 +27,33 @@ SHARD_BYTES = 8 << 20  # of training text for each shard of the counts
 KEPT_KEYS = 3_000_000  # a task sums up so many keys before it passes them on
 ORDER = 3  # words of the longest runs that count
 PAYLOAD = "shard int, keys binary, counts binary"
+LARGE = 255  # counts from here on are not held in a byte
+
+
+def planes(values: np.ndarray) -> bytes:
+    """Numbers with all their lowest bytes first, then the next ones: the zeros of small numbers lie together, and shuffles compress them away."""
+    return values.astype(U64).view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def from_planes(data: pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(U64)[:, 0]
+
+
+def save_counts(folder: str, name: str, counts: np.ndarray) -> None:
+    """Store counts of up to 64 bits."""
+    counts = counts.ravel().astype(np.int64)
+    large = np.flatnonzero(counts >= LARGE)
+    save_array(folder, name, np.minimum(counts, LARGE).astype(np.uint8))
+    save_array(folder, f"{name}-large", np.stack([large, counts[large]]))
+
+
+def stored_counts(folder: str, name: str, places: np.ndarray) -> np.ndarray:
+    counts = mapped_array(folder, name, np.uint8)[places].astype(np.int64)
+    large = counts == LARGE
+    if large.any():
+        known, values = mapped_array(folder, f"{name}-large", np.int64).reshape(2, -1)
+        counts[large] = values[np.searchsorted(known, places[large])]
+    return counts
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -43,8 +71,8 @@ def _payloads(keys: np.ndarray, counts: np.ndarray, bounds: np.ndarray) -> pa.Re
     cuts = np.concatenate([np.searchsorted(keys, bounds), [len(keys)]]).tolist()
     rows = [(i, a, b) for i, (a, b) in enumerate(zip(cuts[:-1], cuts[1:], strict=True)) if b > a]
     return pa.RecordBatch.from_arrays([
-        pa.array([i for i, _, _ in rows], pa.int32()), pa.array([keys[a:b].tobytes() for _, a, b in rows], pa.binary()),
-        pa.array([counts[a:b].astype(np.uint32).tobytes() for _, a, b in rows], pa.binary())], ["shard", "keys", "counts"])
+        pa.array([i for i, _, _ in rows], pa.int32()), pa.array([planes(np.diff(keys[a:b], prepend=U64(0))) for _, a, b in rows], pa.binary()),
+        pa.array([planes(counts[a:b]) for _, a, b in rows], pa.binary())], ["shard", "keys", "counts"])
 
 
 def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.ndarray], bounds: np.ndarray) -> DataFrame:
@@ -73,9 +101,9 @@ def _counted(texts: DataFrame, keys_of: Callable[[np.ndarray, np.ndarray], np.nd
     return texts.mapInArrow(count, PAYLOAD)
 
 
-def _merged(table: pa.Table, dtype: type) -> tuple[np.ndarray, np.ndarray]:
-    read = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-    return summed(read("keys", dtype), read("counts", np.uint32).astype(np.int64))
+def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys = [np.cumsum(from_planes(x.as_buffer()), dtype=U64) for x in table["keys"]]
+    return summed(np.concatenate(keys), np.concatenate([from_planes(x.as_buffer()) for x in table["counts"]]).astype(np.int64))
 
 
 def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,14 +146,14 @@ class NgramModel:
         keys, inverse = np.unique(hashes, return_inverse=True)
         ids, counts = np.full(len(keys), self.words + 1, np.int64), np.zeros(len(keys), np.int64)
         cuts = np.searchsorted(keys, self.hash_bounds()).tolist() + [len(keys)]
-        for shard in range(self.shards):
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
             wanted = keys[cuts[shard]:cuts[shard + 1]]
-            known = mapped_array(self.folder, f"word-{shard}", U64) if self.first_id[shard + 1] > self.first_id[shard] and len(wanted) else ()
-            if len(known):
+            if self.first_id[shard + 1] > self.first_id[shard]:
+                known = mapped_array(self.folder, f"word-{shard}", U64)
                 at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
                 found = np.flatnonzero(known[at] == wanted)
                 ids[cuts[shard] + found] = self.first_id[shard] + at[found]
-                counts[cuts[shard] + found] = mapped_array(self.folder, f"word-count-{shard}", np.uint32)[at[found]]
+                counts[cuts[shard] + found] = stored_counts(self.folder, f"word-count-{shard}", at[found])
         return ids[inverse], counts[inverse]
 
     def hash_bounds(self) -> np.ndarray:
@@ -152,9 +180,9 @@ class NgramModel:
         values, inverse = np.unique(keys, return_inverse=True)
         out = np.full(len(values), -1, np.int64)
         cuts = [*np.searchsorted(values, self.key_bounds(size)).tolist(), len(values)]
-        for shard, first in enumerate(self.first_run[size][:-1]):
-            wanted = values[cuts[shard]:cuts[shard + 1]]
-            if len(wanted) and self.first_run[size][shard + 1] > first:
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            wanted, first = values[cuts[shard]:cuts[shard + 1]], self.first_run[size][shard]
+            if self.first_run[size][shard + 1] > first:
                 stored = mapped_array(self.folder, f"run-{size}-{shard}", U64)
                 index = np.minimum(np.searchsorted(stored, wanted), len(stored) - 1)
                 out[cuts[shard]:cuts[shard + 1]] = np.where(stored[index] == wanted, first + index, -1)
@@ -168,29 +196,30 @@ class NgramModel:
             own = self.run_ids(*self.keys(own, ids, at, shorter), shorter)
         return self.keys(own, ids, at, size)[0]
 
-    def looked_up(self, name: str, numbers: np.ndarray, bounds: np.ndarray, dtype: type, width: int = 1) -> np.ndarray:
-        """Rows of an array that is stored in shards; zeros for negative numbers."""
+    def looked_up(self, name: str, numbers: np.ndarray, bounds: np.ndarray, width: int = 1) -> np.ndarray:
+        """Rows of counts that are stored in shards; zeros for negative numbers and for shards without runs."""
         values, inverse = np.unique(numbers, return_inverse=True)
-        out = np.zeros((len(values), width))
-        cuts = np.searchsorted(values, bounds).tolist()
-        for shard in range(self.shards):
+        out = np.zeros((len(values), width), np.int64)
+        cuts = np.searchsorted(values, bounds)
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
             a, b = cuts[shard], cuts[shard + 1]
-            if b > a and has_array(self.folder, f"{name}-{shard}"):
-                out[a:b] = mapped_array(self.folder, f"{name}-{shard}", dtype).reshape(-1, width)[values[a:b] - bounds[shard]]
+            if len(mapped_array(self.folder, f"{name}-{shard}", np.uint8)):
+                places = (values[a:b, None] - bounds[shard]) * width + np.arange(width)
+                out[a:b] = stored_counts(self.folder, f"{name}-{shard}", places.ravel()).reshape(-1, width)
         return out[inverse]
 
     def log10(self, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
         """log10 probability of each word after the words before it."""
-        n = self.looked_up("count-1", np.where(ids < self.words, ids, -1), self.bounds(1), np.uint32)[:, 0]
+        n = self.looked_up("count-1", np.where(ids < self.words, ids, -1), self.bounds(1))[:, 0]
         chance = self.spare / (self.words + 1) + np.maximum(n - self.discounts[1][np.minimum(n, 3).astype(int)], 0) / max(1, self.pairs)
         own = ids
         for size in range(2, self.order + 1):
             own = np.where(own <= self.words, own, -1) if size == 2 else own
             keys, known = self.keys(own, ids, at, size)
             start = np.where(known, (keys // U64(self.words + 2)).astype(np.int64), -1)
-            context = self.looked_up(f"context-{size}", start, self.bounds(size - 1), np.float32, 4)
+            context = self.looked_up(f"context-{size}", start, self.bounds(size - 1), 4)
             own = self.run_ids(keys, known, size)
-            seen = self.looked_up(f"count-{size}", own, np.array(self.first_run[size]), np.uint32)[:, 0]
+            seen = self.looked_up(f"count-{size}", own, np.array(self.first_run[size]))[:, 0]
             total = np.maximum(context[:, 0], 1)
             rest = np.where(context[:, 0] > 0, context[:, 1:] @ self.discounts[size][1:] / total, 1.0)
             chance = rest * chance + np.maximum(seen - self.discounts[size][np.minimum(seen, 3).astype(int)], 0) / total
@@ -214,9 +243,9 @@ def fit_model(docs: DataFrame, order: int = ORDER, text: str = "text") -> NgramM
 
     def save_words(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        keys, counts = _merged(table, U64)
+        keys, counts = _merged(table)
         save_array(folder, f"word-{shard}", keys)
-        save_array(folder, f"word-count-{shard}", counts.astype(np.uint32))
+        save_counts(folder, f"word-count-{shard}", counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "words": [len(keys)], "tokens": [int(counts.sum())]})
 
     sizes = _counted(texts, lambda data, offsets: _words(data, offsets)[0], model.hash_bounds()).groupBy("shard").applyInArrow(
@@ -226,55 +255,69 @@ def fit_model(docs: DataFrame, order: int = ORDER, text: str = "text") -> NgramM
     model.tokens = sum(r["tokens"] for r in sizes)
     if not model.tokens:
         return model
+    rests = run_folder(spark, "ngram-rests")
     for size in range(2, order + 1):
-        _count_runs(texts, model, size)
+        _count_runs(texts, model, size, rests)
+    if order > 3:
+        remove_folder(spark, rests)
     return model
 
 
-def _count_runs(texts: DataFrame, model: NgramModel, size: int) -> None:
-    """Store the runs of a size, and by how many of them each run one word shorter is preceded."""
+def _count_runs(texts: DataFrame, model: NgramModel, size: int, rests: str) -> None:
+    """Store the runs of a size, and by how many of them each run one word shorter is preceded.
+
+    The folder `rests` holds what only the next size needs.
+    """
     folder, base, top = model.folder, U64(model.words + 2), size == model.order
     starts = model.bounds(size - 1)
 
-    def save_counts(shard: int, of: int, keys: np.ndarray, counts: np.ndarray) -> None:
+    def save_run_counts(shard: int, of: int, keys: np.ndarray, counts: np.ndarray) -> None:
         first = model.bounds(of - 1)
         before, n = (keys // base).astype(np.int64) - first[shard], int(first[shard + 1] - first[shard])
         context = np.column_stack([np.bincount(before, w, n) for w in (counts, counts == 1, counts == 2, counts > 2)])
-        save_array(folder, f"count-{of}-{shard}", counts.astype(np.uint32))
-        save_array(folder, f"context-{of}-{shard}", context.astype(np.float32))
+        save_counts(folder, f"count-{of}-{shard}", counts)
+        save_counts(folder, f"context-{of}-{shard}", context)
 
     def save_runs(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        keys, counts = _merged(table, U64)
+        keys, counts = _merged(table)
         save_array(folder, f"run-{size}-{shard}", keys)
         if top:
-            save_counts(shard, size, keys, counts)
+            save_run_counts(shard, size, keys, counts)
         return pa.table({"shard": pa.array([shard], pa.int32()), "runs": [len(keys)], "times": pa.array([_times(counts)], pa.list_(pa.int64()))})
 
-    def save_rests(table: pa.Table) -> pa.Table:
-        """Stores for each run the number of the run without its first word; returns how often each comes up."""
+    def without_first(numbers: np.ndarray) -> np.ndarray:
+        """Number of each run of the size before without its first word; the runs come in order, and after them the beginnings of texts."""
+        out = np.full(len(numbers), model.bounds(size - 2)[-1] - 1)
+        cuts = np.searchsorted(numbers, model.first_run[size - 1])
+        for shard in np.flatnonzero(np.diff(cuts)).tolist():
+            a, b = cuts[shard], cuts[shard + 1]
+            at = numbers[a:b] - model.first_run[size - 1][shard]
+            out[a:b] = mapped_array(folder, f"run-2-{shard}", U64)[at] % base if size == 3 else mapped_array(rests, f"rest-{size - 1}-{shard}", np.int64)[at]
+        return out
+
+    def count_rests(table: pa.Table) -> pa.Table:
+        """How often each run without its first word comes up."""
         shard = table["shard"][0].as_py()
         keys = mapped_array(folder, f"run-{size}-{shard}", U64)
         rest = (keys % base).astype(np.int64)
         if size > 2:
-            start = (keys // base).astype(np.int64)
-            middle = model.looked_up(f"rest-{size - 1}", start, np.array(model.first_run[size - 1]), np.int64)[:, 0].astype(np.int64)
-            middle[start == starts[-1] - 1] = model.bounds(size - 2)[-1] - 1
+            middle = without_first((keys // base).astype(np.int64))
             rest = model.run_ids(middle.astype(U64) * base + rest.astype(U64), np.ones(len(rest), bool), size - 1)
-        if not top:
-            save_array(folder, f"rest-{size}-{shard}", rest)
+        if 2 < size < model.order:
+            save_array(rests, f"rest-{size}-{shard}", rest)
         own = starts if size == 2 else np.array(model.first_run[size - 1])
         return pa.Table.from_batches([_payloads(*(x.astype(U64) for x in np.unique(rest, return_counts=True)), own[:-1].astype(U64))])
 
     def save_before(table: pa.Table) -> pa.Table:
         shard = table["shard"][0].as_py()
-        numbers, counts = _merged(table, U64)
+        numbers, counts = _merged(table)
         if size == 2:
-            every = np.zeros(int(starts[shard + 1] - starts[shard]), np.uint32)
+            every = np.zeros(int(starts[shard + 1] - starts[shard]), np.int64)
             every[numbers.astype(np.int64) - starts[shard]] = counts
-            save_array(folder, f"count-1-{shard}", every)
+            save_counts(folder, f"count-1-{shard}", every)
         else:  # every run has one before it, be it the beginning of a text
-            save_counts(shard, size - 1, mapped_array(folder, f"run-{size - 1}-{shard}", U64), counts)
+            save_run_counts(shard, size - 1, mapped_array(folder, f"run-{size - 1}-{shard}", U64), counts)
         return pa.table({"times": pa.array([_times(counts) + [int((counts > 2).sum()), int(counts.sum())]], pa.list_(pa.int64()))})
 
     rows = _counted(texts, lambda data, offsets: model.run_keys(data, offsets, size), model.key_bounds(size)).groupBy("shard").applyInArrow(
@@ -284,7 +327,7 @@ def _count_runs(texts: DataFrame, model: NgramModel, size: int) -> None:
     if top:
         model.discounts[size] = discounts(np.sum([r["times"] for r in rows], axis=0))
     shards = texts.sparkSession.createDataFrame([(i,) for i in sorted(found)], "shard int")
-    times = shards.groupBy("shard").applyInArrow(save_rests, PAYLOAD).groupBy("shard").applyInArrow(save_before, "times array<long>").collect()
+    times = shards.groupBy("shard").applyInArrow(count_rests, PAYLOAD).groupBy("shard").applyInArrow(save_before, "times array<long>").collect()
     *_, more, total = sums = np.sum([r["times"] for r in times], axis=0)
     model.discounts[size - 1] = discounts(sums[:4])
     if size == 2:

@@ -59,11 +59,6 @@ def mapped_array(folder: str, name: str, dtype: type) -> np.ndarray:
     return _maps[key]
 
 
-def has_array(folder: str, name: str) -> bool:
-    store, path = _store(folder)
-    return bool(store.get_file_info(f"{path}/{name}").size)
-
-
 class KeySet:
     """Whether given 64-bit keys are among those of a column, for use inside tasks.
 
