@@ -11,6 +11,7 @@ import csv
 import datetime as dt
 import io
 import re
+import time
 import zipfile
 
 import pytest
@@ -219,3 +220,15 @@ def test_files_without_rows_include_damaged_members(spark, landing):
         arc.archive_members(arc.year_archives(both, P.REPORT_YEARS))).collect()}
     assert got == {("landing/a/2022.zip", None, "unreadable archive"), ("landing/c/2023.zip", "OBS_NE_PB_X5_2023.CSV", "unreadable member"),
                    ("landing/a/2023.zip", "OBS_NE_PB_X9_DANIFICADO_2023.CSV", "no data rows")}
+
+
+def test_long_files_without_rows_are_told_in_time_that_grows_with_their_length(spark):
+    wide = ["1;2;3;4;5;"] * 20_000  # made up: every line has more fields than the header
+    content = make_zip([("OBS_NE_PB_X1_LARGO_2023.CSV", station_file("ESTACAO:;LARGO", "Data;Hora;", wide)),
+                        ("OBS_NE_PB_X2_CERTO_2023.CSV", station_file("ESTACAO:;CERTO", "Data;Hora;", [*wide, "1;2;"]))])
+    landing = spark.createDataFrame([("landing/2023.zip", dt.datetime(2025, 1, 1), len(content), bytearray(content))],
+                                    "path string, modification_time timestamp, length long, content binary")
+    start = time.monotonic()
+    found = ingest.files_without_rows(arc.archive_members(arc.year_archives(landing, P.REPORT_YEARS))).collect()
+    assert [tuple(r) for r in found] == [("landing/2023.zip", "OBS_NE_PB_X1_LARGO_2023.CSV", "no data rows")]
+    assert time.monotonic() - start < 45
