@@ -95,7 +95,7 @@ def write_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily rows written by local year, month and station, read back with the fixed schema."""
     path = run_folder(spark, "gold")
-    write_layer(daily_rollup(_silver(spark, data_dir)), path, P.GOLD_PARTITIONS)
+    write_layer(daily_rollup(_silver(spark, data_dir)), path, P.GOLD_PARTITIONS, small_partitions=True)
     return jobs.read_gold(spark, path)
 
 

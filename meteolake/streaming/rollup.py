@@ -42,7 +42,7 @@ def _merge_days(spark: SparkSession, gold_path: str):
         kept = current.join(changed.select(*_KEY), _KEY, "left_anti")
         # Materialise before overwriting the partitions it was read from.
         merged = kept.unionByName(changed).checkpoint()
-        write_layer(merged, gold_path, P.GOLD_PARTITIONS)
+        write_layer(merged, gold_path, P.GOLD_PARTITIONS, small_partitions=True)
 
     return merge
 

@@ -112,3 +112,12 @@ def test_month_rebuild_clears_a_withdrawn_station(spark, tmp_root):
     expected = [r for r in before if (r["ano"], r["mes"], r["municipio"]) != (year, month, station)]
     assert len(expected) < len(before)
     assert sorted(jobs.read_gold(spark, f"{tmp_root}/gold").collect()) == sorted(expected)
+
+
+def test_small_partitions_are_written_by_several_tasks(spark, tmp_root):
+    rows = spark.range(64).select("id", (F.col("id") % 32).alias("station"))
+    write_layer(rows, f"{tmp_root}/layer", ["station"], small_partitions=True)
+    stored = spark.read.parquet(f"{tmp_root}/layer")
+    files = [r[0] for r in stored.select(F.input_file_name()).distinct().collect()]
+    assert stored.count() == 64 and len(files) == 32
+    assert len({f.rsplit("/", 1)[1].split("-")[1] for f in files}) > 1
