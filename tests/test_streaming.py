@@ -127,3 +127,16 @@ def test_merge_reads_only_months_with_changed_days(spark, tmp_root):
     assert 0 < read.count() == changed.count() < mart.count()
     filters = read._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: [")[1].split("]")[0]
     assert "ano" in filters and "mes" in filters
+
+
+def two_file_table(spark, root):
+    """bronze_hourly in two files, of which the one written first holds the rows read last."""
+    for rows in ([bronze_row(3, "2024/01/01", "0100 UTC", "3"), bronze_row(4, "2024/01/05", "0000 UTC", "4")],
+                 [bronze_row(1, "2024/01/01", "0100 UTC", "1"), bronze_row(2, "2024/01/03", "0000 UTC", "2")]):
+        spark.createDataFrame(rows, BRONZE_DDL).coalesce(1).write.mode("append").parquet(f"{root}/bronze_hourly.parquet")
+
+
+def test_stored_table_of_several_files_is_cleaned_in_read_order(spark, tmp_root):
+    two_file_table(spark, tmp_root)
+    kept = streams.stream_bronze_to_silver(spark, tmp_root).orderBy("timestamp_local").collect()
+    assert [r[P.PRECIPITATION] for r in kept] == [1.0, 2.0, 4.0]
