@@ -140,3 +140,9 @@ def test_stored_table_of_several_files_is_cleaned_in_read_order(spark, tmp_root)
     two_file_table(spark, tmp_root)
     kept = streams.stream_bronze_to_silver(spark, tmp_root).orderBy("timestamp_local").collect()
     assert [r[P.PRECIPITATION] for r in kept] == [1.0, 2.0, 4.0]
+
+
+def test_late_rows_of_several_files_are_told_in_read_order(spark, tmp_root):
+    two_file_table(spark, tmp_root)
+    late = streams.stream_late_reading_report(spark, tmp_root).collect()
+    assert [(r["read_seq"], r["high_water"], r["lag_hours"]) for r in late] == [(3, dt.datetime(2024, 1, 3), 47)]
