@@ -241,6 +241,22 @@ def test_lines_repeat_with_a_word_replaced_or_edits_all_over(spark):
     assert {tuple(r) for r in line_dedup.mark_lines(documents(spark, texts)).collect()} == expected
 
 
+def test_each_pair_of_lines_meets_once_and_not_for_one_common_passage(spark):
+    rng = random.Random(5)
+    line, other = (" ".join(random_words(rng, 40)) for _ in range(2))
+    docs = documents(spark, [line, f"{line[:60]}#{line[61:]}", line, other[:100] + line[100:113] + other[113:]])
+    assert [r.crowd for r in line_dedup.meeting_lines(docs, 1, "text", 8).collect()] == [False]
+
+
+def test_a_crowd_of_similar_lines_is_one_class(spark):
+    rng = random.Random(6)
+    line = " ".join(random_words(rng, 30))[:110]
+    texts = [f"{line[:50]}{i:03}{line[53:]}" for i in range(700)]
+    docs = documents(spark, texts)
+    assert line_dedup.meeting_lines(docs, 1, "text", 8).where("crowd").count() >= 699
+    assert {tuple(r) for r in line_dedup.mark_lines(docs).collect()} == {(i, 0, 0, 0) for i in range(1, 700)}
+
+
 def test_short_lines_repeat_and_blank_ones_do_not(spark):
     docs = documents(spark, ["All rights reserved.\n \n\nfirst", "second\n \n\nAll rights reserved."])
     assert [tuple(r) for r in line_dedup.mark_lines(docs).collect()] == [(1, 3, 0, 0)]
