@@ -3,6 +3,10 @@ and the same answers under another time zone and partition count."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from meteolake import profile as P
+from meteolake.functions.parsing import parse_number, parse_numbers
 from meteolake.operators.clean import bronze_to_silver
 from meteolake.operators.rollup import daily_rollup
 from tests.compare import same_rows
@@ -55,3 +59,18 @@ def test_same_answer_under_other_zone_and_partitions(spark):
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     ok, why = same_rows(base, other)
     assert ok, why
+
+
+def test_one_expression_parses_all_measures(spark):
+    raw = {f.name: "1" for f in P.BRONZE_SCHEMA.fields} | {"partition_year": 2023}
+    bronze = spark.createDataFrame([raw], P.BRONZE_SCHEMA).withColumn("read_seq", F.lit(0))
+    optimized = bronze_to_silver(bronze, measures=P.MEASURES[:6])._jdf.queryExecution().optimizedPlan().toString()
+    assert optimized.upper().count("RLIKE") == 3  # the time as a filter and as a column, and all measures
+
+
+def test_measures_parse_alike_alone_and_together(spark):
+    texts = ["1,5", "-3", "+.5", "1.", "1e5", "NaN", " 1", "1 ", "", "1,2,3", "9" * 400, None]
+    rows = spark.createDataFrame([(t, "2") for t in texts], "a string, b string")
+    found = rows.select(F.array(parse_number("a"), parse_number("b")).alias("alone"), parse_numbers(["a", "b"]).alias("together")).collect()
+    assert [r.together for r in found] == [r.alone for r in found]
+    assert [r.together[0] for r in found][:4] == [1.5, -3.0, 0.5, None]
