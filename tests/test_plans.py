@@ -9,6 +9,7 @@ from meteolake import profile as P
 from meteolake.functions.parsing import parse_number, parse_numbers
 from meteolake.operators.clean import bronze_to_silver
 from meteolake.operators.rollup import daily_rollup
+from meteolake.plans.jobs import station_keys_folded
 from tests.compare import same_rows
 from tests.conftest import data_dir
 
@@ -74,3 +75,9 @@ def test_measures_parse_alike_alone_and_together(spark):
     found = rows.select(F.array(parse_number("a"), parse_number("b")).alias("alone"), parse_numbers(["a", "b"]).alias("together")).collect()
     assert [r.together for r in found] == [r.alone for r in found]
     assert [r.together[0] for r in found][:4] == [1.5, -3.0, 0.5, None]
+
+
+def test_station_names_are_not_folded_row_by_row(spark):
+    silver = spark.createDataFrame([{"municipio": "São José"}], P.SILVER_SCHEMA)
+    text = plan(daily_rollup(station_keys_folded(silver, silver)))
+    assert not any(node in text for node in PYTHON_NODES)
