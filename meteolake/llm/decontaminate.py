@@ -25,6 +25,7 @@ PART = 120  # bytes of a longer passage that count as the passage
 ITEMS = 7_000  # passages that one pass over the documents looks for
 _FILTER_BITS = 22
 _ALIGNED_BYTES = 4 << 20
+_SEARCHED_BYTES = 1 << 19  # of text at once; a search holds some 50 times as much
 
 _PLAIN = np.where(SPACE, 32, LOWER).astype(np.uint8)
 
@@ -180,7 +181,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame, edit_share: float = EDIT_SHARE,
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for first, last, data, offsets in text_slices(batch.column(1)):
+                for first, last, data, offsets in text_slices(batch.column(1), _SEARCHED_BYTES):
                     if found := found_passages(shared.value, data, offsets):
                         text, item, place = zip(*found, strict=True)
                         yield pa.RecordBatch.from_arrays([
