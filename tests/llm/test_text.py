@@ -257,6 +257,18 @@ def test_a_crowd_of_similar_lines_is_one_class(spark):
     assert {tuple(r) for r in line_dedup.mark_lines(docs).collect()} == {(i, 0, 0, 0) for i in range(1, 700)}
 
 
+def test_a_passage_at_different_places_makes_no_crowd(spark):
+    rng = random.Random(7)
+    lines = [" ".join(random_words(rng, 60))[:200] for _ in range(700)]
+    docs = documents(spark, [f"{line[:i % 190]}a passage that very many other lines have{line[i % 190:]}" for i, line in enumerate(lines)])
+    assert line_dedup.meeting_lines(docs, 1, "text", 8).where("crowd").count() == 0
+
+
+def test_members_are_joined_over_links():
+    assert groups.joined(7, np.array([5, 3, 1]), np.array([3, 1, 6])).tolist() == [0, 1, 2, 1, 4, 1, 1]
+    assert line_dedup.first_alike(["x" * 40, "y" * 40, "x" * 39 + "z", "x" * 38 + "zz"], np.array([0, 0, 1]), np.array([1, 2, 3])).tolist() == [0, 1, 0, 3]
+
+
 def test_short_lines_repeat_and_blank_ones_do_not(spark):
     docs = documents(spark, ["All rights reserved.\n \n\nfirst", "second\n \n\nAll rights reserved."])
     assert [tuple(r) for r in line_dedup.mark_lines(docs).collect()] == [(1, 3, 0, 0)]
