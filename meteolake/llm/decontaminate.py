@@ -25,7 +25,7 @@ PART = 120  # bytes of a longer passage that count as the passage
 ITEMS = 7_000  # passages that one pass over the documents looks for
 _FILTER_BITS = 22
 _ALIGNED_BYTES = 4 << 20
-_SEARCHED_BYTES = 1 << 19  # of text at once; a search holds some 50 times as much
+_SEARCHED_BYTES = 1 << 19  # of text at once; a search holds some 100 times as much
 
 _PLAIN = np.where(SPACE, 32, LOWER).astype(np.uint8)
 
